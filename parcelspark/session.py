@@ -82,3 +82,15 @@ def local_fs_path(path: str) -> str:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(local_fs_path(path), exist_ok=True)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy geometry work at least one partition per core.
+
+    Large inputs already arrive in many file splits and are left alone; a
+    small file that would be read by one task is spread round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

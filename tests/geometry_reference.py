@@ -1,0 +1,120 @@
+"""Plain-Python geometry used as an independent check of the Spark expressions.
+
+Coordinates are read as exact fractions from the WKT text, so areas and
+centroids here are exact.
+"""
+
+import re
+from fractions import Fraction
+
+NUM = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
+
+
+def parse(wkt):
+    """Return (status, type, parts) with parts = [[ring, ...], ...], ring = [(x, y), ...]."""
+    if wkt is None:
+        return "null", None, None
+    if re.fullmatch(r"(?is)\s*(MULTI)?POLYGON\s+EMPTY\s*", wkt):
+        return "empty", None, None
+    m = re.fullmatch(r"(?is)\s*(MULTIPOLYGON|POLYGON)\s*(.*)", wkt)
+    if not m:
+        return "invalid", None, None
+    kind, body = m.group(1).upper(), m.group(2)
+    tokens = re.findall(rf"\(|\)|,|{NUM}|\S", body)
+    pos = 0
+
+    def expect(t):
+        nonlocal pos
+        if pos >= len(tokens) or tokens[pos] != t:
+            raise ValueError(t)
+        pos += 1
+
+    def number():
+        nonlocal pos
+        if pos >= len(tokens) or not re.fullmatch(NUM, tokens[pos]):
+            raise ValueError("number")
+        pos += 1
+        return Fraction(tokens[pos - 1])
+
+    def seq(item):
+        expect("(")
+        out = [item()]
+        while pos < len(tokens) and tokens[pos] == ",":
+            expect(",")
+            out.append(item())
+        expect(")")
+        return out
+
+    def point():
+        return (number(), number())
+
+    def ring():
+        r = seq(point)
+        if len(r) < 4 or r[0] != r[-1]:
+            raise ValueError("ring")
+        return r
+
+    try:
+        parts = [seq(ring)] if kind == "POLYGON" else seq(lambda: seq(ring))
+        if pos != len(tokens):
+            raise ValueError("trailing")
+    except ValueError:
+        return "invalid", None, None
+    return "ok", kind, parts
+
+
+def ring_sums(r):
+    a2 = cx = cy = Fraction(0)
+    for (x1, y1), (x2, y2) in zip(r, r[1:]):
+        c = x1 * y2 - x2 * y1
+        a2 += c
+        cx += (x1 + x2) * c
+        cy += (y1 + y2) * c
+    return a2, cx, cy
+
+
+def area_centroid(parts):
+    a2 = cx = cy = Fraction(0)
+    for part in parts:
+        for i, r in enumerate(part):
+            ra, rx, ry = ring_sums(r)
+            s = 1 if ra >= 0 else -1
+            if i > 0:
+                s = -s
+            a2 += s * ra
+            cx += s * rx
+            cy += s * ry
+    if a2 == 0:
+        return Fraction(0), None, None
+    return a2 / 2, cx / (3 * a2), cy / (3 * a2)
+
+
+def envelope(parts):
+    xs = [x for p in parts for r in p for x, _ in r]
+    ys = [y for p in parts for r in p for _, y in r]
+    return min(xs), max(xs), min(ys), max(ys)
+
+
+def edges(parts):
+    return [(a, b) for p in parts for r in p for a, b in zip(r, r[1:])]
+
+
+def on_segment(pt, a, b):
+    (px, py), (x1, y1), (x2, y2) = pt, a, b
+    if (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) != 0:
+        return False
+    return min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2)
+
+
+def classify(pt, parts):
+    """'in', 'on' or 'out' of the closed area, exactly."""
+    es = edges(parts)
+    if any(on_segment(pt, a, b) for a, b in es):
+        return "on"
+    px, py = pt
+    n = 0
+    for (x1, y1), (x2, y2) in es:
+        if (y1 > py) != (y2 > py):
+            if px < (x2 - x1) * (py - y1) / (y2 - y1) + x1:
+                n += 1
+    return "in" if n % 2 else "out"
