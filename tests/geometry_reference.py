@@ -118,3 +118,69 @@ def classify(pt, parts):
             if px < (x2 - x1) * (py - y1) / (y2 - y1) + x1:
                 n += 1
     return "in" if n % 2 else "out"
+
+
+def cross(ox, oy, ax, ay, bx, by):
+    return (ax - ox) * (by - oy) - (ay - oy) * (bx - ox)
+
+
+def split_params(a, b):
+    (px, py), (qx, qy) = a
+    (rx, ry), (sx, sy) = b
+    dx, dy, ex, ey = qx - px, qy - py, sx - rx, sy - ry
+    d = dx * ey - dy * ex
+    wx, wy = rx - px, ry - py
+    if d != 0:
+        t = (wx * ey - wy * ex) / d
+        u = (wx * dy - wy * dx) / d
+        return [t] if 0 <= t <= 1 and 0 <= u <= 1 else []
+    if wx * dy - wy * dx != 0:
+        return []
+    la2 = dx * dx + dy * dy
+    if la2 == 0:
+        return []
+    t1 = (wx * dx + wy * dy) / la2
+    t2 = ((sx - px) * dx + (sy - py) * dy) / la2
+    return [t for t in (t1, t2) if 0 < t < 1]
+
+
+def piece_mids(a, others):
+    ts = {Fraction(0), Fraction(1)}
+    for b in others:
+        ts.update(split_params(a, b))
+    ts = sorted(ts)
+    (px, py), (qx, qy) = a
+    return [(px + (qx - px) * (t0 + t1) / 2, py + (qy - py) * (t0 + t1) / 2) for t0, t1 in zip(ts, ts[1:])]
+
+
+def interior_point(part):
+    ys = sorted({y for _, y in part[0]})
+    y = (ys[0] + ys[1]) / 2
+    xs = sorted((x2 - x1) * (y - y1) / (y2 - y1) + x1
+                for (x1, y1), (x2, y2) in edges([part]) if (y1 > y) != (y2 > y))
+    return ((xs[0] + xs[1]) / 2, y)
+
+
+def box(parts):
+    return envelope(parts)
+
+
+def boxes_meet(b1, b2):
+    return b1[0] <= b2[1] and b2[0] <= b1[1] and b1[2] <= b2[3] and b2[2] <= b1[3]
+
+
+def within(p_parts, r_parts):
+    """Exact: every point of P lies in the closed area of R."""
+    pb, rb = box(p_parts), box(r_parts)
+    if not (rb[0] <= pb[0] and pb[1] <= rb[1] and rb[2] <= pb[2] and pb[3] <= rb[3]):
+        return False
+    pe, re_ = edges(p_parts), edges(r_parts)
+    for a in pe:
+        for m in piece_mids(a, re_):
+            if classify(m, r_parts) == "out":
+                return False
+    for b in re_:
+        for m in piece_mids(b, pe):
+            if classify(m, p_parts) == "in":
+                return False
+    return all(classify(interior_point(part), r_parts) != "out" for part in p_parts)
