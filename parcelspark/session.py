@@ -87,9 +87,14 @@ def ensure_dir(path: str) -> None:
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Give CPU-heavy geometry work at least one partition per core.
 
-    Large inputs already arrive in many file splits and are left alone; a
-    small file that would be read by one task is spread round-robin.
+    Only plain scans are inspected: large inputs already arrive in many file
+    splits and are left alone, and a small file that would be read by one
+    task is spread round-robin.  Frames that already went through a shuffle
+    (aggregates, joins) keep their partitioning.
     """
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if any(op in plan for op in ("Aggregate", "Join", "Repartition", "Window", "Sort")):
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
