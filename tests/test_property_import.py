@@ -34,5 +34,5 @@ def test_property_import_layout_and_joins(spark):
 def test_merge_replaces_rows_by_parcel_number(spark, tmp_path):
     standing = spark.createDataFrame([("1", "old"), ("2", "old"), (None, "old")], "parcel_number string, v string")
     incoming = spark.createDataFrame([("2", "new"), ("3", "new"), (None, "new")], "parcel_number string, v string")
-    got = sorted(tuple(r) for r in pi.merge_by_parcel(standing, incoming).collect())
+    got = sorted((tuple(r) for r in pi.merge_by_parcel(standing, incoming).collect()), key=repr)
     assert got == sorted([("1", "old"), ("2", "new"), ("3", "new"), (None, "new")], key=repr)
