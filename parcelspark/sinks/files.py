@@ -19,12 +19,17 @@ from pyspark.sql.types import IntegerType, StringType
 
 
 def _filesystem(target: str):
+    """(pyarrow filesystem, path) for a local path, ``file:`` URI or remote URI."""
     from pyarrow import fs
-    if "://" in target and not target.startswith("file://"):
+    if target.startswith("file:"):
+        root = target[len("file:"):]
+        while root.startswith("//"):
+            root = root[1:]
+        return fs.LocalFileSystem(), root.rstrip("/")
+    if "://" in target:
         filesystem, root = fs.FileSystem.from_uri(target)
         return filesystem, root.rstrip("/")
-    root = target[len("file://"):] if target.startswith("file://") else target
-    return fs.LocalFileSystem(), root.rstrip("/")
+    return fs.LocalFileSystem(), target.rstrip("/")
 
 
 def write_file(filesystem, path: str, data: bytes) -> None:
