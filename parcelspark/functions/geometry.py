@@ -72,6 +72,17 @@ def _moments(geom: Column) -> Column:
                     ox.alias("ox"), oy.alias("oy"))
 
 
+def area_centroid(geom: Column) -> Column:
+    """``struct<area, cx, cy>``; the centroid is NULL for zero area."""
+    def finish(m):
+        a2 = m["a2"]
+        nonzero = a2 != 0
+        return F.struct((a2 / 2.0).alias("area"),
+                        F.when(nonzero, m["ox"] + m["cx"] / (3.0 * a2)).alias("cx"),
+                        F.when(nonzero, m["oy"] + m["cy"] / (3.0 * a2)).alias("cy"))
+    return F.transform(F.array(_moments(geom)), finish)[0]
+
+
 def area(geom: Column) -> Column:
     """Planar area: shells add, holes subtract, parts add, winding ignored."""
     return _moments(geom)["a2"] / 2.0
