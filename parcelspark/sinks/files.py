@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from parcelspark.session import ship_package
+
 
 def _filesystem(target: str):
     """(pyarrow filesystem, path) for a local path, ``file:`` URI or remote URI."""
@@ -49,6 +51,7 @@ def export_attachments(df: DataFrame, target: str, path_col: str = "file_path",
     Returns the rows without content plus byte_length and sha256 of the
     bytes actually written.  Paths must be unique and relative.
     """
+    ship_package(df.sparkSession)
     keep = [c for c in df.columns if c != content_col]
     schema = df.select(*keep).schema.add("byte_length", IntegerType()).add("sha256", StringType())
 

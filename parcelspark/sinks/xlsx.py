@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from parcelspark.session import ship_package
 from parcelspark.sinks.files import _filesystem
 
 MAX_ROWS = 1_048_576
@@ -201,6 +202,7 @@ def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], fi
     every row goes to ``file_name``.  ``sheet_col`` holds each row's sheet
     name for multi-sheet workbooks.  Rows are written in ``order_by`` order.
     """
+    ship_package(df.sparkSession)
     names = [s.name for s in sheets]
     fcol = F.col(file_col) if file_col else F.lit(file_name)
     scol = (F.array_position(F.array(*[F.lit(n) for n in names]), F.col(sheet_col)) - 1) if sheet_col else F.lit(0)
