@@ -8,7 +8,7 @@ from parcelspark.functions.text import title_case
 from parcelspark.plans import districts as dj
 from parcelspark.plans import parcel_geometry as pg
 from parcelspark.sources.tables import read_table
-from tests import geometry_reference as ref
+from tests import exact_geometry as ref
 from tests.conftest import sf_dir
 
 
