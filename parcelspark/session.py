@@ -101,6 +101,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     return df
 
 
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy rows: at least one per core and at
+    least the configured shuffle partitions."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 _SHIPPED: set = set()
 
 
