@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelspark.session import cut_lineage
+
 # The only criterion operator the service's search is used with.
 SUPPORTED_OPERATORS = ("EQUALS",)
 
@@ -97,11 +99,12 @@ def with_global_position(df: DataFrame, keys: Sequence[Column], name: str = "pos
     The frame is range-partitioned and sorted; each row's index inside its
     partition comes from ``monotonically_increasing_id`` (low 33 bits), and a
     tiny per-partition count table (one row per partition) gives each
-    partition's offset.  Both branches read the same range exchange, which
-    Spark reuses.  ``keys`` must order rows uniquely.
+    partition's offset.  The sorted, tagged rows are stored once (reliable
+    checkpoint), so the counts and the rows come from the same copy however
+    often the result is read.  ``keys`` must order rows uniquely.
     """
     mid = "_pos_mid"
-    ordered = df.orderBy(*keys).withColumn(mid, F.monotonically_increasing_id())
+    ordered = cut_lineage(df.orderBy(*keys).withColumn(mid, F.monotonically_increasing_id()))
     pid = F.shiftright(F.col(mid), 33)
     counts = (ordered.groupBy(pid.alias("_pos_pid")).agg(F.count(F.lit(1)).alias("_pos_n")))
     # One row per partition: a window over it is bounded by the partition count.

@@ -21,7 +21,7 @@ from parcelspark.operators.layouts import blank, null_text
 from parcelspark.operators.skew import salted_left_join
 from parcelspark.plans.parcel_geometry import whole_feet_text
 from parcelspark.plans.spatial import LABEL_COLUMNS, district_label_product, parcel_shapes
-from parcelspark.session import new_work_path
+from parcelspark.session import cpu_partitions, cut_lineage, new_work_path
 from parcelspark.sources.tables import read_table
 
 # Sheet headers of the property import, in column order (one ends in a blank).
@@ -89,7 +89,10 @@ def batch_parcel_labels(batch: DataFrame, parcels: DataFrame, districts: DataFra
     """Geometry derivations and the product of district labels for every
     distinct (parcel_c, geom_wkt) the batch names."""
     wanted = parcels.join(batch.select(F.col("parcel").alias("parcel_c")).distinct(), "parcel_c", "left_semi")
-    shapes = parcel_shapes(wanted.select("parcel_c", "geom_wkt"))
+    # Parse the batch's parcels once, spread over every core, and store them:
+    # both the label join and the geometry columns read the stored shapes.
+    wanted = wanted.select("parcel_c", "geom_wkt").repartition(cpu_partitions(parcels.sparkSession))
+    shapes = cut_lineage(parcel_shapes(wanted))
     labels = district_label_product(shapes, districts).drop("_n")
     geo = shapes.select("parcel_c", "geom_wkt", "pgeom", "penv", "cx", "cy").dropDuplicates(
         ["parcel_c", "geom_wkt"])
