@@ -74,6 +74,11 @@ def reference_list(responses: DataFrame) -> DataFrame:
     return rows.select("classification", "position", "code", "label")
 
 
+def codes_of(codes: DataFrame, classification: str) -> DataFrame:
+    """The code list of one classification (from :func:`reference_list` output)."""
+    return codes.filter(F.col("classification") == F.lit(classification))
+
+
 def run_reference_list(spark: SparkSession, root: str) -> DataFrame:
     return reference_list(read_table(spark, root, "api_responses"))
 
