@@ -3,6 +3,9 @@ photo export of a load batch's parcels."""
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,14 +146,18 @@ def photo_rejects(batch: DataFrame, inventory: DataFrame, images: DataFrame, blo
 
 def parcel_photos(spark: SparkSession, batch: DataFrame, inventory: DataFrame, images: DataFrame,
                   blobs: DataFrame, target: str) -> DataFrame:
-    """Write the batch's photos under ``target`` and return the manifest
-    (also stored as ``<target>/_manifest``; rejects in ``<target>/_rejects``)."""
+    """Write the batch's photos under ``target`` and return this run's manifest.
+
+    A rerun rewrites the same photo paths and adds no other photo files; each
+    run's manifest and rejects are kept under ``_manifest/run=<id>`` and
+    ``_rejects/run=<id>``.
+    """
+    run = f"run={datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    base = target.rstrip("/")
     files = parcel_photo_files(batch, inventory, images, blobs)
-    manifest = export_attachments(files, target)
-    manifest.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/_manifest")
-    photo_rejects(batch, inventory, images, blobs).write.mode("errorifexists").parquet(
-        f"{target.rstrip('/')}/_rejects")
-    return spark.read.parquet(f"{target.rstrip('/')}/_manifest")
+    export_attachments(files, target).write.parquet(f"{base}/_manifest/{run}")
+    photo_rejects(batch, inventory, images, blobs).write.parquet(f"{base}/_rejects/{run}")
+    return spark.read.parquet(f"{base}/_manifest/{run}")
 
 
 def run_parcel_photos(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,7 @@ def test_parcel_photos_written_and_safe(spark, sf, tmp_path):
     written = {os.path.relpath(os.path.join(d, f), target) for d, _, fs in os.walk(target) for f in fs
                if not d.startswith(os.path.join(target, "_"))}
     assert written == set(paths)
+    again = ph.parcel_photos(spark, *tables, target=target).collect()
+    rewritten = {os.path.relpath(os.path.join(d, f), target) for d, _, fs in os.walk(target) for f in fs
+                 if not d.startswith(os.path.join(target, "_"))}
+    assert rewritten == written and sorted(r.file_path for r in again) == sorted(paths)
