@@ -174,3 +174,47 @@ def distinct_parcels_estimate(assessments: DataFrame, parcels: DataFrame,
 def run_distinct_parcels_estimate(spark: SparkSession, root: str) -> DataFrame:
     return distinct_parcels_estimate(read_table(spark, root, "assessments"),
                                      read_table(spark, root, "parcels"))
+
+
+# Width of a county parcel number; batch values that lost leading zeros are padded back to it.
+PARCEL_NUMBER_DIGITS = 9
+
+
+def parcel_import_rejects(batch: DataFrame, parcels: DataFrame, digits: int = PARCEL_NUMBER_DIGITS) -> DataFrame:
+    """Batch parcel values that match no county parcel, with a correction
+    when the value, trimmed of blanks and padded with leading zeros, names
+    exactly one county parcel number.
+
+    reason: 'null', 'empty', 'fixable' (suggested_parcel set) or 'not_found'.
+    """
+    counts = batch.groupBy("parcel").agg(F.count(F.lit(1)).alias("batch_rows"))
+    known = parcels.select("parcel_c").filter(F.col("parcel_c").isNotNull()).distinct()
+    unmatched = counts.join(known, counts.parcel == known.parcel_c, "left_anti")
+    trimmed = F.trim(F.col("parcel"))
+    normalized = F.when(trimmed.rlike(r"^[0-9]+$") & (F.length(trimmed) <= digits),
+                        F.lpad(trimmed, digits, "0"))
+    cand = unmatched.withColumn("normalized", normalized)
+    fixed = cand.join(known.withColumnRenamed("parcel_c", "suggested_parcel"),
+                      cand.normalized == F.col("suggested_parcel"), "left")
+    reason = (F.when(F.col("parcel").isNull(), "null")
+              .when(trimmed == "", "empty")
+              .when(F.col("suggested_parcel").isNotNull(), "fixable")
+              .otherwise("not_found"))
+    return fixed.select("parcel", "batch_rows", "normalized", "suggested_parcel", reason.alias("reason"))
+
+
+def run_parcel_import_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return parcel_import_rejects(read_table(spark, root, "property_load"), read_table(spark, root, "parcels"))
+
+
+PARCEL_IMPORT_REJECTS_SQL = """
+WITH counts AS (SELECT parcel, count(*) AS batch_rows FROM property_load GROUP BY parcel),
+known AS (SELECT DISTINCT parcel_c FROM parcels WHERE parcel_c IS NOT NULL),
+unmatched AS (SELECT * FROM counts c WHERE parcel IS NULL OR NOT EXISTS (SELECT 1 FROM known k WHERE k.parcel_c = c.parcel)),
+cand AS (SELECT *, CASE WHEN regexp_full_match(trim(parcel), '[0-9]+') AND length(trim(parcel)) <= 9
+                        THEN lpad(trim(parcel), 9, '0') END AS normalized FROM unmatched)
+SELECT c.parcel, c.batch_rows, c.normalized, k.parcel_c AS suggested_parcel,
+  CASE WHEN c.parcel IS NULL THEN 'null' WHEN trim(c.parcel) = '' THEN 'empty'
+       WHEN k.parcel_c IS NOT NULL THEN 'fixable' ELSE 'not_found' END AS reason
+FROM cand c LEFT JOIN known k ON k.parcel_c = c.normalized
+"""
