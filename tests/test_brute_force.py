@@ -86,3 +86,50 @@ def test_hourly_health_brute_force(spark, tmp_path):
         want[(r.endpoint, hour)] = (n + 1, k + int(reject))
     got = {(e, h.replace(tzinfo=None) if h.tzinfo else h): v for (e, h), v in got.items()}
     assert got == want
+
+
+def _dist_to_boundary(pt, parts):
+    px, py = float(pt[0]), float(pt[1])
+    best = float("inf")
+    for p in parts:
+        for r in p:
+            for (x1, y1), (x2, y2) in zip(r, r[1:]):
+                x1, y1, x2, y2 = float(x1), float(y1), float(x2), float(y2)
+                dx, dy = x2 - x1, y2 - y1
+                l2 = dx * dx + dy * dy
+                t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((px - x1) * dx + (py - y1) * dy) / l2))
+                ex, ey = px - x1 - t * dx, py - y1 - t * dy
+                best = min(best, (ex * ex + ey * ey) ** 0.5)
+    return best
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_cdc_areas_against_exact_centroids(spark, sf):
+    from fractions import Fraction
+    from parcelspark.operators.spatial_join import prepare_regions
+    from tests import exact_geometry as ref
+    root = sf_dir(sf)
+    d = read_table(spark, root, "districts")
+    regions = []
+    for r in prepare_regions(d, ("cdc_area",)).collect():
+        parts = [[[(Fraction(v.x), Fraction(v.y)) for v in ring] for ring in part] for part in r.rgeom]
+        regions.append((r.district_id, parts, ref.box(parts)))
+    got, ambiguous = {}, set()
+    for r in sp.run_parcel_cdc_areas(spark, root).collect():
+        got.setdefault((r.parcel_c, r.geom_wkt), []).append(r.district_id)
+    for row in read_table(spark, root, "parcels").select("parcel_c", "geom_wkt").distinct().collect():
+        key = (row.parcel_c, row.geom_wkt)
+        status, _, parts = ref.parse(row.geom_wkt)
+        hits = []
+        if status == "ok":
+            _, cx, cy = ref.area_centroid(parts)
+            if cx is not None:
+                for did, rparts, rb in regions:
+                    if rb[0] <= cx <= rb[1] and rb[2] <= cy <= rb[3]:
+                        if _dist_to_boundary((cx, cy), rparts) <= 0.01:
+                            ambiguous.add(key)
+                        elif ref.classify((cx, cy), rparts) == "in":
+                            hits.append(did)
+        if key in ambiguous:
+            continue
+        assert sorted(x for x in set(got[key]) if x is not None) == sorted(hits), key
