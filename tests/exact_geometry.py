@@ -184,3 +184,48 @@ def within(p_parts, r_parts):
             if classify(m, p_parts) == "in":
                 return False
     return all(classify(interior_point(part), r_parts) != "out" for part in p_parts)
+
+
+def interiors_overlap(a_parts, b_parts):
+    """Exact: the interiors of A and B share a point."""
+    if not boxes_meet(box(a_parts), box(b_parts)):
+        return False
+    ae, be = edges(a_parts), edges(b_parts)
+    for part in a_parts:
+        if classify(interior_point(part), b_parts) == "in":
+            return True
+    for part in b_parts:
+        if classify(interior_point(part), a_parts) == "in":
+            return True
+    for a in ae:
+        for m in piece_mids(a, be):
+            if classify(m, b_parts) == "in":
+                return True
+    for b in be:
+        for m in piece_mids(b, ae):
+            if classify(m, a_parts) == "in":
+                return True
+    return False
+
+
+def segments_touch(a, b):
+    (p, q), (r, s) = a, b
+    o1, o2 = cross(*p, *q, *r), cross(*p, *q, *s)
+    o3, o4 = cross(*r, *s, *p), cross(*r, *s, *q)
+
+    def on(p0, p1, pt):
+        return min(p0[0], p1[0]) <= pt[0] <= max(p0[0], p1[0]) and min(p0[1], p1[1]) <= pt[1] <= max(p0[1], p1[1])
+    if ((o1 > 0 and o2 < 0) or (o1 < 0 and o2 > 0)) and ((o3 > 0 and o4 < 0) or (o3 < 0 and o4 > 0)):
+        return True
+    return ((o1 == 0 and on(p, q, r)) or (o2 == 0 and on(p, q, s)) or (o3 == 0 and on(r, s, p))
+            or (o4 == 0 and on(r, s, q)))
+
+
+def shapes_meet(a_parts, b_parts):
+    """Exact: A and B share at least one point."""
+    if not boxes_meet(box(a_parts), box(b_parts)):
+        return False
+    if any(segments_touch(a, b) for a in edges(a_parts) for b in edges(b_parts)):
+        return True
+    return (any(classify(p[0][0], b_parts) != "out" for p in a_parts)
+            or any(classify(p[0][0], a_parts) != "out" for p in b_parts))

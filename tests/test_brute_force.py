@@ -133,3 +133,54 @@ def test_cdc_areas_against_exact_centroids(spark, sf):
         if key in ambiguous:
             continue
         assert sorted(x for x in set(got[key]) if x is not None) == sorted(hits), key
+
+
+def test_overlapping_districts_exact(spark):
+    from tests import exact_geometry as ref
+    root = sf_dir("sf0.01")
+    d = read_table(spark, root, "districts").filter("layer IN ('market_area', 'neighborhood')")
+    shapes = []
+    for r in d.collect():
+        status, _, parts = ref.parse(r.geom_wkt)
+        if status == "ok":
+            shapes.append((r.district_id, r.layer, parts))
+    want = set()
+    for i, (da, la, pa) in enumerate(shapes):
+        for db, lb, pb in shapes[i + 1:]:
+            if la == lb and ref.interiors_overlap(pa, pb):
+                want.add((la, min(da, db), max(da, db)))
+    got = {tuple(r) for r in sp.overlapping_districts(d).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_adjacency_groups_exact(spark, sf):
+    from tests import exact_geometry as ref
+    root = sf_dir(sf)
+    p = read_table(spark, root, "parcels")
+    nodes = {}
+    for r in p.collect():
+        if r.parcel_c is None:
+            continue
+        status, _, parts = ref.parse(r.geom_wkt)
+        if status == "ok":
+            nodes[(r.parcel_c, r.geom_wkt)] = parts
+    keys = sorted(nodes)
+    parent = {k: k for k in keys}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            if ref.shapes_meet(nodes[a], nodes[b]):
+                ra, rb = find(a), find(b)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for k in keys:
+        groups.setdefault(find(k), []).append(k)
+    want = {k: (min(m[0] for m in groups[find(k)]), len(groups[find(k)])) for k in keys}
+    got = {(r.parcel_c, r.geom_wkt): (r.group_id, r.group_size) for r in sp.parcel_adjacency_groups(p).collect()}
+    assert got == want
