@@ -106,3 +106,10 @@ def to_wkt(geom: Column, geometry_type: Column) -> Column:
     return (F.when(geom.isNull(), F.lit(None).cast("string"))
             .when(geometry_type == "POLYGON", F.concat(F.lit("POLYGON "), parts[0]))
             .otherwise(F.concat(F.lit("MULTIPOLYGON ("), F.array_join(parts, ", "), F.lit(")"))))
+
+
+def load_geometry(df, wkt_col: str = "geom_wkt", srid: int | None = None):
+    """Make a WKT column queryable: adds status, geometry_type, geom and, if
+    given, the SRID the coordinates are in."""
+    out = with_parsed_geometry(df, wkt_col)
+    return out if srid is None else out.withColumn("geom_srid", F.lit(srid))

@@ -291,3 +291,23 @@ def read_sheet(path: str, sheet_index: int = 1) -> list[list]:
         width = max(cells) + 1 if cells else 0
         out.append([cells.get(i) for i in range(width)])
     return out
+
+
+def export_sheet(df: DataFrame, target: str, sheet: SheetSpec, file_name: str | None = None,
+                 shard_by: str | None = None, order_by: Sequence = ()) -> DataFrame:
+    """One sheet per workbook: a single file, or one file per ``shard_by`` value."""
+    return export_workbooks(df, target, [sheet], file_col=shard_by, file_name=file_name, order_by=order_by)
+
+
+def export_workbook(df: DataFrame, target: str, sheets: Sequence[SheetSpec], sheet_col: str, file_name: str,
+                    order_by: Sequence = ()) -> DataFrame:
+    """Several sheets (rows tagged by ``sheet_col``) in one workbook, in sheet order."""
+    return export_workbooks(df, target, sheets, file_name=file_name, sheet_col=sheet_col, order_by=order_by)
+
+
+def export_formatted_sheet(df: DataFrame, target: str, name: str, columns: Sequence[str], headers: Sequence[str],
+                           currency: Sequence[str] = (), widths: dict | None = None, file_name: str | None = None,
+                           shard_by: str | None = None, order_by: Sequence = ()) -> DataFrame:
+    """A sheet with currency-formatted columns and fixed column widths (by header)."""
+    spec = SheetSpec(name, tuple(columns), tuple(headers), tuple(currency), dict(widths or {}))
+    return export_sheet(df, target, spec, file_name, shard_by, order_by)
