@@ -82,3 +82,13 @@ def test_party_workbook_has_both_sheets(spark, tmp_path):
     path = os.path.join(str(tmp_path), "party-import-2020-01-02.xlsx")
     assert read_sheet(path, 1)[0][:3] == ["Class", "Legal Name", "Contact.First Name"]
     assert read_sheet(path, 2)[0][-1] == "Title"
+
+
+def test_formatted_sheet_sharded_by_column(spark, tmp_path):
+    from parcelspark.sinks.xlsx import export_formatted_sheet
+    df = spark.createDataFrame([("a", "x1", 1.5), ("a", "x2", 2.0), ("b", "y1", None)], "f string, name string, v double")
+    manifest = {m.file_name: m.rows for m in export_formatted_sheet(
+        df.withColumn("file", F.concat("f", F.lit(".xlsx"))), str(tmp_path), "S", ["name", "v"], ["Name", "Value"],
+        currency=["v"], widths={"Name": 25}, shard_by="file", order_by=["name"]).collect()}
+    assert manifest == {"a.xlsx": 2, "b.xlsx": 1}
+    assert read_sheet(str(tmp_path / "a.xlsx")) == [["Name", "Value"], ["x1", "1.5"], ["x2", "2.0"]]
