@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,24 +39,48 @@ def run_until_caught_up(writer: DataStreamWriter, once: bool = True):
     return query
 
 
-def batch_done(path: str) -> bool:
-    """True when a batch output folder was completely written before."""
-    filesystem, root = _filesystem(path)
+def _complete_attempts(path: str) -> list[str]:
+    """Attempt folders below a batch folder that finished writing."""
     from pyarrow import fs
-    return filesystem.get_file_info(f"{root}/_SUCCESS").type != fs.FileType.NotFound
+    filesystem, root = _filesystem(path)
+    info = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    attempts = sorted(i.path for i in info if i.type == fs.FileType.Directory and i.base_name.startswith("attempt="))
+    return [a for a in attempts if filesystem.get_file_info(f"{a}/_SUCCESS").type != fs.FileType.NotFound]
+
+
+def batch_done(path: str) -> bool:
+    """True when some attempt of a batch output was completely written."""
+    return bool(_complete_attempts(path))
 
 
 def write_batch_once(df: DataFrame, path: str) -> None:
-    """Write one micro-batch's output unless a replay already wrote it."""
+    """Write one micro-batch's output unless a replay already wrote it.
+
+    Each attempt writes its own ``attempt=<id>`` folder, so an attempt that
+    died half-way is never overwritten or removed; readers take the first
+    complete attempt.
+    """
     if not batch_done(path):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
 
 
 def list_batches(path: str) -> list[str]:
-    """Completed batch folders below ``path`` in batch order."""
-    filesystem, root = _filesystem(path)
+    """The complete output of every finished batch below ``path``, in batch order."""
     from pyarrow import fs
+    filesystem, root = _filesystem(path)
     info = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    done = [i.path for i in info if i.type == fs.FileType.Directory and i.base_name.startswith("batch=")]
-    done = [p for p in done if batch_done(p)]
-    return sorted(done, key=lambda p: int(p.rsplit("=", 1)[1]))
+    batches = [i.path for i in info if i.type == fs.FileType.Directory and i.base_name.startswith("batch=")]
+    out = []
+    for b in sorted(batches, key=lambda p: int(p.rsplit("=", 1)[1])):
+        done = _complete_attempts(b)
+        if done:
+            out.append(_with_scheme(path, done[0]))
+    return out
+
+
+def _with_scheme(original: str, fs_path: str) -> str:
+    """Give a path listed by pyarrow the URI scheme of the folder it came
+    from (object stores list paths without one); local paths stay plain."""
+    if "://" in original and not original.startswith("file:"):
+        return original.split("://", 1)[0] + "://" + fs_path.lstrip("/")
+    return fs_path
