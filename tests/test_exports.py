@@ -92,3 +92,15 @@ def test_formatted_sheet_sharded_by_column(spark, tmp_path):
         currency=["v"], widths={"Name": 25}, shard_by="file", order_by=["name"]).collect()}
     assert manifest == {"a.xlsx": 2, "b.xlsx": 1}
     assert read_sheet(str(tmp_path / "a.xlsx")) == [["Name", "Value"], ["x1", "1.5"], ["x2", "2.0"]]
+
+
+def test_property_import_workbook(spark, tmp_path):
+    import datetime
+    from parcelspark.plans import property_import as pi
+    rows = pi.run_property_import(spark, sf_dir("sf0.001"))
+    manifest = ex.export_property_import(rows, str(tmp_path), datetime.date(2021, 3, 4)).collect()
+    assert [(m.file_name, m.sheet, m.rows) for m in manifest] == [
+        ("property-import-2021-03-04.xlsx", "PropertyDescription", rows.count())]
+    sheet = read_sheet(str(tmp_path / "property-import-2021-03-04.xlsx"))
+    assert sheet[0] == list(pi.PROPERTY_HEADERS) and sheet[0][60] == "Trash Removal "
+    assert len(sheet) == rows.count() + 1
