@@ -383,3 +383,31 @@ def buyer_identity_clusters(users: DataFrame, profiles: DataFrame) -> DataFrame:
 def run_buyer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return buyer_identity_clusters(read_table(spark, root, "auth_users"),
                                    read_table(spark, root, "applicant_profiles"))
+
+
+def buyer_cluster_import_conflicts(inventory: DataFrame, applications: DataFrame, users: DataFrame,
+                                   profiles: DataFrame) -> DataFrame:
+    """Identity clusters with two or more accounts among the individual
+    buyers whose rows disagree on mailing address or phone: one person who
+    would be imported as several parties.
+
+    Counts are distinct over the buyer rows of the cluster (address as the
+    five mailing fields, NULLs equal).
+    """
+    buyers = individual_buyers(join_buyers(inventory, applications, users, profiles)).filter(
+        F.col("u_id").isNotNull())
+    address = F.struct(*[F.col("pr_" + c) for c in ADDRESS_FIELDS])
+    rows = buyers.select(F.col("u_id").alias("user_id"), address.alias("_addr"),
+                         F.col("pr_phone_number").alias("_phone")).distinct()
+    clusters = buyer_identity_clusters(users, profiles).select("user_id", "cluster_id")
+    j = rows.join(clusters, "user_id")
+    per = j.groupBy("cluster_id").agg(
+        F.count_distinct("user_id").alias("accounts"),
+        F.count_distinct(F.to_json("_addr")).alias("addresses"),
+        (F.count_distinct("_phone") + F.max(F.col("_phone").isNull().cast("int"))).alias("phones"))
+    return per.filter((F.col("accounts") >= 2) & ((F.col("addresses") > 1) | (F.col("phones") > 1)))
+
+
+def run_buyer_cluster_import_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return buyer_cluster_import_conflicts(*(read_table(spark, root, t) for t in
+                                            ("inventory", "applications", "auth_users", "applicant_profiles")))
