@@ -1,15 +1,16 @@
 """Connected components of an undirected graph, as iterated DataFrame joins.
 
-Labels start as each node's own id.  Every round moves the smallest label
-across each edge (a join and a grouped min), then jumps each label to its
-label's label (a self join), which roughly halves the remaining distance.
-Rounds stop when no label changes.  Each round's labels are checkpointed to
-the shared checkpoint folder, so lineage stays short and a lost executor
-only recomputes one round.
+Two steps alternate on the edge list: every node links its larger neighbours
+to its smallest one (large star), then every node links its smaller neighbours
+and itself to the smallest (small star).  Each pass shortens all paths at
+once, so long chains finish in a few passes, whatever the order of their ids.
+Passes stop when the edges no longer change; they then form one star around
+the smallest node of each component.
 
-Hot nodes (a key shared by a third of all rows) only ever appear as join
-keys against one-row-per-node tables, which adaptive skew-join splitting
-handles; no group is ever collected into a list.
+Each pass is checkpointed to the shared checkpoint folder, so lineage stays
+short and a lost executor recomputes one pass only.  Nodes with very many
+neighbours get their smallest neighbour from a broadcast, so no node's edges
+are gathered in one task or list.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.session import cut_lineage
-
-MAX_ROUNDS = 64
+from parcelspark.operators.skew import join_group_totals
+from parcelspark.session import stored
 
 
 def star_edges(memberships: DataFrame, key: str, node: str) -> DataFrame:
@@ -35,37 +35,41 @@ def star_edges(memberships: DataFrame, key: str, node: str) -> DataFrame:
             .select(F.col("_hub").alias("src"), F.col("_n").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Return (id, component) for every node of ``edges`` that is not the
+    smallest of its component.  ``edges`` has columns src and dst.
+    """
+    e = stored(edges.select(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+               .filter(F.col("low") != F.col("high")).distinct(), "edges")
+    state = None
+    while True:
+        after = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("low", "high"))).first()
+        if after == state or after[0] == 0:
+            return e.select(F.col("high").alias("id"), F.col("low").alias("component"))
+        state = after
+        both = e.select(F.col("low").alias("node"), F.col("high").alias("other")).unionByName(
+            e.select(F.col("high").alias("node"), F.col("low").alias("other")))
+        large = join_group_totals(both, "node", {"least": F.min("other")})
+        large = stored(large.filter(F.col("other") > F.col("node"))
+                       .select(F.least("node", "least").alias("low"), F.col("other").alias("high"))
+                       .distinct(), "edges")
+        small = join_group_totals(large, "high", {"least": F.min("low")})
+        e = stored(small.select(F.explode(F.array("low", "high")).alias("high"), F.col("least").alias("low"))
+                   .filter(F.col("low") != F.col("high")).distinct().select("low", "high"), "edges")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """Return (``node``, component) with component = smallest node id in it.
 
     ``nodes`` has a column ``node``; ``edges`` has columns src and dst.  Edge
     ends missing from ``nodes`` are ignored.
     """
     ids = nodes.select(F.col(node).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    e = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).filter(
-        F.col("a") != F.col("b")).distinct()
-    e = (e.join(ids.withColumnRenamed("id", "a"), "a", "left_semi")
-         .join(ids.withColumnRenamed("id", "b"), "b", "left_semi"))
-    e = cut_lineage(e)
-    labels = cut_lineage(ids.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        la = labels.withColumnRenamed("id", "a").withColumnRenamed("label", "la")
-        lb = labels.withColumnRenamed("id", "b").withColumnRenamed("label", "lb")
-        both = e.join(la, "a").join(lb, "b")
-        offers = (both.select(F.col("b").alias("id"), F.col("la").alias("label"))
-                  .unionByName(both.select(F.col("a").alias("id"), F.col("lb").alias("label"))))
-        moved = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        parent = moved.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (moved.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("id", node).withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    known = (edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    labels = smallest_reachable(known)
+    return ids.join(labels, "id", "left").select(
+        F.col("id").alias(node), F.coalesce("component", "id").alias("component"))
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:

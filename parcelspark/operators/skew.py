@@ -12,15 +12,40 @@ of ``left.join(right, key, "left")``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.session import stored
+
 # A key is hot when it holds more rows than this share of the right side...
 HOT_SHARE = 0.01
 # ...and at least this many rows.
 HOT_MIN_ROWS = 100_000
 # Buckets a hot key's rows are spread over.
 DEFAULT_SALTS = 64
+# Fewer than so many keys can each hold more than one in so many rows.
+MOST_HOT_KEYS = 1000
+
+
+def join_group_totals(rows: DataFrame, key: str, totals: dict[str, Column],
+                      min_rows: int = 1) -> DataFrame:
+    """Add aggregates over all rows of the same ``key`` to every row.
+
+    Only keys with ``min_rows`` rows or more stay.  The aggregates are reduced
+    within each task before they are shuffled.  Keys holding more than one in
+    ``MOST_HOT_KEYS`` rows, of which there are fewer than that, get their
+    totals from a broadcast, so their rows never meet in one task; the rows of
+    all other keys are joined.  ``rows`` is read three times and should be a
+    stored table.  Rows without a key are left out.
+    """
+    per_key = stored(rows.filter(F.col(key).isNotNull()).groupBy(key)
+                     .agg(F.count(F.lit(1)).alias("_rows"), *(v.alias(k) for k, v in totals.items()))
+                     .filter(F.col("_rows") >= min_rows), "group-totals")
+    most = rows.count() / MOST_HOT_KEYS
+    hot = F.broadcast(per_key.filter(F.col("_rows") > most).drop("_rows"))
+    others = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(
+        others.join(per_key.filter(F.col("_rows") <= most).drop("_rows"), key))
 
 
 def hot_keys(right: DataFrame, key: str, share: float = HOT_SHARE,
