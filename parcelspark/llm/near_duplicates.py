@@ -143,15 +143,10 @@ def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
             .select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct())
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with its set's size, its component and whether it is kept.
-
-    A component is named by its smallest id, and the row with that id is kept.
-    Documents without words are linked with nothing.  Rows without an id take
-    part under the component of the others and are never kept beside them.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, key, n_shingles, component_id, kept) for every document."""
     prepare_workers(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key(id_col, text_col).alias("key"),
+    rows = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key"),
                        F.coalesce(text_col, F.lit("")).alias("text"))
     described = stored(rows.mapInArrow(
         _describe, "doc_id long, key long, n_shingles long, set_id long, buckets array<long>"), "signatures")
@@ -178,10 +173,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = stored(named.join(least, "component").select("set_id", "component_id"), "set-components")
     return (described.join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id"))
+            .select("doc_id", "key", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id"))
                     .otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .withColumnRenamed("doc_id", id_col))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document with its set's size, its component and whether it is kept.
+
+    A component is named by its smallest id, and the rows with that id are kept.
+    Documents without words are linked with nothing.  Rows without an id are
+    grouped with the others and kept only where no document of the group has one.
+    """
+    return _grouped(docs, id_col, text_col).drop("key").withColumnRenamed("doc_id", id_col)
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one document of each group, with all its columns.
+
+    Rows that repeat both an id and its text stay together.
+    """
+    gone = _grouped(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("key").alias("_gone")).distinct()
+    return docs.join(gone, row_key(id_col, text_col) == F.col("_gone"), "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
