@@ -29,19 +29,42 @@ END_TOKEN = 0
 #: Ranks within a length stay below this power of two.
 _RANK_BITS = 44
 
-_caches: dict[int, PieceCache] = {}
+_encoders: dict[int, "WordEncoder"] = {}
 
 
-def _cache(key: int, shared) -> PieceCache:
-    if key not in _caches:
+class WordEncoder:
+    """Encodes texts word by word; new words of a text are encoded together."""
+
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(shared.value)
-        _caches.clear()
-        _caches[key] = PieceCache(
-            lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(),
-            fold_case=True)
-    return _caches[key]
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.comma = self._ids(",")
+        self.words = PieceCache(lambda word: self._ids(word).tobytes(), fold_case=True)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        pieces = text.replace("\n", " ").split(" ")
+        new = self.words.new_words(pieces)
+        if len(new) > 1 and len(self.comma) == 1:
+            self.words.make_room()
+            ids = self._ids(" , ".join(new))  # letters alone never give the comma's id
+            ends = [*np.flatnonzero(ids == self.comma[0]).tolist(), len(ids)]
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(new, ends, strict=True):
+                self.words[word] = packed[4 * start:4 * end]
+                start = end + 1
+        return b"".join(map(self.words.__getitem__, pieces))
+
+
+def _encoder(key: int, shared) -> WordEncoder:
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = WordEncoder(shared.value)
+    return _encoders[key]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str,
@@ -61,13 +84,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = _cache(key, shared).__getitem__
+        encode = _encoder(key, shared).encode
         block, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in enumerate(batch.column(1)):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                ids = b"".join(map(word_ids, words)) + end
+                ids = encode(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     length = len(part) // 4

@@ -14,24 +14,33 @@ class PieceCache(dict):
 
     ``known`` entries stay for good; the others are dropped when more than
     ``limit`` have gathered, so a worker's memory is bounded.  A word ending in
-    a comma or full stop is looked up in two parts, which keeps the cache small.
+    a comma or full stop is made from its two parts, which spares the tokenizer.
     With ``fold_case`` an upper-case Latin word shares the lower-case entry.
     """
 
-    def __init__(self, encode: Callable, known: Mapping | None = None, limit: int = 400_000,
+    def __init__(self, encode: Callable, known: Mapping | None = None, limit: int = 800_000,
                  fold_case: bool = False):
         super().__init__(known or {})
         self.encode, self.known, self.limit, self.fold_case = encode, known or {}, limit, fold_case
 
     def __missing__(self, piece: str):
-        if self.fold_case and "<|" not in piece and max(piece, default="") < _LATIN_END and piece != piece.lower():
-            return self[piece.lower()]
         if len(piece) > 1 and piece[-1] in ".," and piece[-2].isalpha() and piece[-2] < _LATIN_END:
-            return self[piece[:-1]] + self[piece[-1]]
-        result = self.encode(piece)
+            result = self[piece[:-1]] + self[piece[-1]]
+        elif self.fold_case and "<|" not in piece and max(piece, default="") < _LATIN_END and piece != piece.lower():
+            result = self[piece.lower()]
+        else:
+            result = self.encode(piece)
         if len(piece) <= 64:
-            if len(self) > len(self.known) + self.limit:
-                self.clear()
-                self.update(self.known)
+            self.make_room()
             self[piece] = result
         return result
+
+    def make_room(self) -> None:
+        if len(self) > len(self.known) + self.limit:
+            self.clear()
+            self.update(self.known)
+
+    def new_words(self, pieces: list[str]) -> list[str]:
+        """The plain Latin words of ``pieces`` that are not in the cache yet."""
+        words = {piece.rstrip(".,").lower() for piece in set(pieces) if piece not in self}
+        return [w for w in words if w.isalpha() and len(w) <= 64 and max(w) < _LATIN_END and w not in self]
