@@ -10,6 +10,7 @@ among those of its length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -32,31 +33,57 @@ _RANK_BITS = 44
 _encoders: dict[int, "WordEncoder"] = {}
 
 
+def _byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write the 256 bytes: printable
+    bytes stand for themselves, the others for the letters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordEncoder:
-    """Encodes texts word by word; new words of a text are encoded together."""
+    """Encodes texts word by word, with a cache of words.
+
+    The new words of a text are encoded together by the vocabulary's merge
+    ranks, with a zero byte as the end of a word.  That gives the tokenizer's own
+    ids as long as merges are numbered in their order; all other pieces, and all
+    pieces of vocabularies where that isn't so, go through the tokenizer.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.comma = self._ids(",")
-        self.words = PieceCache(lambda word: self._ids(word).tobytes(), fold_case=True)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.words = PieceCache(
+            lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), fold_case=True)
+        self.ranks = self._rank_coder(json.loads(tokenizer_json)["model"])
+
+    def _rank_coder(self, model: dict):
+        import tiktoken
+
+        vocabulary, letters = model["vocab"], _byte_letters()
+        merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        if model.get("end_of_word_suffix") != "</w>" or merged != list(range(512, 512 + len(merged))):
+            return None
+        tokens = {}
+        for token, i in vocabulary.items():
+            if i < 512 + len(merged):
+                stem = token.removesuffix("</w>")
+                tokens[bytes(letters[c] for c in stem) + b"\0" * (stem != token)] = i
+        self.is_end = np.zeros(len(vocabulary), bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        return tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=tokens, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         pieces = text.replace("\n", " ").split(" ")
-        new = self.words.new_words(pieces)
-        if len(new) > 1 and len(self.comma) == 1:
+        if self.ranks and (new := self.words.new_words(pieces)):
             self.words.make_room()
-            ids = self._ids(" , ".join(new))  # letters alone never give the comma's id
-            ends = [*np.flatnonzero(ids == self.comma[0]).tolist(), len(ids)]
+            ids = np.array(self.ranks.encode_ordinary("\0".join(new) + "\0"), "<u4")
             packed, start = ids.tobytes(), 0
-            for word, end in zip(new, ends, strict=True):
-                self.words[word] = packed[4 * start:4 * end]
-                start = end + 1
+            for word, end in zip(new, (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist(), strict=True):
+                self.words[word] = packed[start:end]
+                start = end
         return b"".join(map(self.words.__getitem__, pieces))
 
 
