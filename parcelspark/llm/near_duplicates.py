@@ -7,10 +7,10 @@ in it stays, and an empty bin borrows from a full one chosen by a fixed random
 order (optimal densification).  Groups of bins make bucket keys.
 
 Documents with equal sets are one node from the start.  Within a bucket, nodes
-are linked to one centre only, a star, so the number of candidates grows with
+are linked to two centres only, as stars, so the number of candidates grows with
 the bucket and not with its square.  All links are confirmed on the full sets.
 
-A star can miss the link of two nodes that are both unlike their centre.  Nodes
+A star can miss the link of two nodes that are both unlike its centre.  Nodes
 in buckets that are still of several components are therefore compared once
 more, by their rarest runs: two sets that are similar enough must share one of
 those, however common the rest of their text is.  This finds every such link
@@ -153,11 +153,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     nodes = stored(described.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("key").alias("key"), F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")), "sets")
     stars = stored(join_group_totals(nodes.select("set_id", F.explode("buckets").alias("bucket")), "bucket",
-                                     {"centre": F.min("set_id")}, min_rows=2), "stars")
+                                     {"low": F.min("set_id"), "high": F.max("set_id")}, min_rows=2), "stars")
     bearers = nodes.join(stars.select("set_id").distinct(), "set_id").select("set_id", "key")
     texts = stored(rows.join(bearers, "key").select("set_id", "text").dropDuplicates(["set_id"]), "candidates")
-    links = confirmed(stars.filter("set_id != centre").select(
-        F.col("centre").alias("src"), F.col("set_id").alias("dst")).distinct(), texts)
+    links = confirmed(stars.select(F.explode(F.array("low", "high")).alias("src"), F.col("set_id").alias("dst"))
+                      .filter("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                      .distinct(), texts)
     part = stored(smallest_reachable(links), "components")
 
     member = stars.join(part, stars["set_id"] == part["id"], "left").select(
