@@ -1,59 +1,130 @@
 """Stored responses of the hosted property service, decoded as its client does.
 
-A response row holds the HTTP status and the raw body.  Decoding, envelope
-checks and row extraction are built-in expressions (JSON is parsed into
-Spark's VARIANT type), so a table of millions of stored responses is
-decoded in parallel with no Python on the executors.
+A response row holds the HTTP status and the raw body.  One strict pass over a
+body tells whether it is JSON, reads its ``success`` flag and cuts its ``rows``
+into one text for each record.  Bodies of any size are read, in parallel, in
+Arrow batches; the records are then typed by built-in expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Marker appended after a body to prove it holds exactly one JSON value:
-# Spark's JSON readers stop after the first value and ignore what follows,
-# so '[<body>,"<marker>"]' must read back with the marker as element 2.
-_END_MARKER = "\\u0001parcelspark-end\\u0001"
-_END_VALUE = "\u0001parcelspark-end\u0001"
-
-
-def body_text(body: Column) -> Column:
-    return body.cast("string")
+import json
+import re
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def is_single_json(text: Column) -> Column:
-    """True when ``text`` is exactly one complete JSON value (blanks around it
-    allowed, duplicate object keys allowed)."""
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    return F.coalesce(F.get_json_object(wrapped, "$[1]") == F.lit(_END_VALUE), F.lit(False))
+from parcelspark.session import ship_package
+
+_BLANKS = re.compile(r"[ \t\n\r]*")
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_envelope(body: bytes | None) -> tuple[bool, bool | None, list[str] | None]:
+    """(is JSON, top-level ``success`` if boolean, texts of the top-level ``rows``).
+
+    JSON means valid UTF-8 holding one complete value.  Of a repeated key the
+    last value counts, at any depth.  Numbers keep the digits they were sent with.
+    """
+    repeated = []
+
+    def members(pairs: list) -> dict:
+        found = dict(pairs)
+        if len(found) < len(pairs):
+            repeated.append(True)
+        return found
+
+    decoder = json.JSONDecoder(object_pairs_hook=members, parse_constant=_no_constant)
+
+    def expect(at: int, signs: str) -> int:
+        at = _BLANKS.match(text, at).end()
+        if text[at:at + 1] not in signs or at == len(text):
+            raise ValueError(f"one of {signs} expected at {at}")
+        return at
+
+    def items(at: int, close: str):
+        """Start of every item from ``at``; the caller sends back where it ends."""
+        start = _BLANKS.match(text, at).end()
+        if text[start:start + 1] == close:
+            return start + 1
+        while True:
+            end = expect((yield start), "," + close)
+            if text[end] == close:
+                return end + 1
+            start = _BLANKS.match(text, end + 1).end()
+
+    def records(at: int):
+        found, cursor = [], items(at + 1, "]")
+        try:
+            start = next(cursor)
+            while True:
+                repeated.clear()
+                value, end = decoder.raw_decode(text, start)
+                found.append(json.dumps(value) if repeated else text[start:end])
+                start = cursor.send(end)
+        except StopIteration as stop:
+            return found, stop.value
+
+    try:
+        text = (body or b"").decode("utf-8")
+        at, success, rows = _BLANKS.match(text).end(), None, None
+        if text[at:at + 1] == "{":
+            cursor = items(at + 1, "}")
+            try:
+                start = next(cursor)
+                while True:
+                    if text[start:start + 1] != '"':
+                        raise ValueError(f"a key expected at {start}")
+                    key, end = decoder.raw_decode(text, start)
+                    start = _BLANKS.match(text, expect(end, ":") + 1).end()
+                    if key == "rows" and text[start:start + 1] == "[":
+                        rows, end = records(start)
+                    else:
+                        value, end = decoder.raw_decode(text, start)
+                        if key == "rows":
+                            rows = None
+                        elif key == "success":
+                            success = value if isinstance(value, bool) else None
+                    start = cursor.send(end)
+            except StopIteration as stop:
+                at = stop.value
+        else:
+            at = decoder.raw_decode(text, at)[1]
+        if _BLANKS.match(text, at).end() < len(text):
+            raise ValueError("text after the value")
+        return True, success, rows
+    except (ValueError, RecursionError):
+        return False, None, None
+
+
+def _read_envelopes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for bodies in batches:
+        yield pd.DataFrame([read_envelope(b) for b in bodies], columns=["is_json", "success", "records"], dtype=object)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Add outcome, success, server_response_code, row_count, byte_length and
-    the parsed body ``doc`` (VARIANT) to each stored response."""
-    body = F.col("body")
-    text = body_text(body)
-    status = F.col("status_code")
-    json_ok = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_single_json(text)
-    outcome = (F.when(status <= 399, F.when(json_ok, "json").otherwise("bytes"))
+    ``records`` (the JSON text of each element of ``rows``) to each response."""
+    ship_package(responses.sparkSession)
+    body, status = F.col("body"), F.col("status_code")
+    read = F.pandas_udf(_read_envelopes, "is_json boolean, success boolean, records array<string>")
+    df = responses.withColumn("_read", read(body))
+    outcome = (F.when(status <= 399, F.when(F.col("_read.is_json"), "json").otherwise("bytes"))
                .when(F.length(body) == 0, "failure")
-               .when(json_ok, "json")
+               .when(F.col("_read.is_json"), "json")
                .otherwise("reject"))
-    df = responses.withColumn("outcome", outcome)
-    doc = F.when(F.col("outcome") == "json", F.try_parse_json(body_text(body)))
-    df = df.withColumn("doc", doc)
-    success_v = F.try_variant_get(F.col("doc"), "$.success", "variant")
-    rows_v = F.try_variant_get(F.col("doc"), "$.rows", "variant")
-    success = (F.when(F.col("outcome") == "failure", F.lit(False))
-               .when((F.col("outcome") == "json") & (F.schema_of_variant(success_v) == "BOOLEAN"),
-                     F.try_variant_get(success_v, "$", "boolean")))
-    row_count = F.when((F.col("outcome") == "json") & F.schema_of_variant(rows_v).startswith("ARRAY"),
-                       F.size(F.try_variant_get(rows_v, "$", "array<variant>")))
-    return (df.withColumn("success", success)
-            .withColumn("server_response_code", F.when(F.col("outcome") == "failure", status))
-            .withColumn("row_count", row_count.cast("int"))
-            .withColumn("byte_length", F.length(body).cast("int")))
+    df = df.withColumn("outcome", outcome)
+    is_json, failed = F.col("outcome") == "json", F.col("outcome") == "failure"
+    return (df.withColumn("success", F.when(failed, F.lit(False)).when(is_json, F.col("_read.success")))
+            .withColumn("server_response_code", F.when(failed, status))
+            .withColumn("records", F.when(is_json, F.col("_read.records")))
+            .withColumn("row_count", F.when(F.col("records").isNotNull(), F.size("records")).cast("int"))
+            .withColumn("byte_length", F.length(body).cast("int")).drop("_read"))
 
 
 def successful_responses(decoded: DataFrame) -> DataFrame:
@@ -66,8 +137,7 @@ def explode_response_rows(decoded: DataFrame, fields: dict[str, str]) -> DataFra
     """One row per element of each response's ``rows`` array, with its 0-based
     ``position`` and the requested fields (name -> Spark type) taken by exact
     key; a missing key or JSON null gives NULL."""
-    rows = F.try_variant_get(F.col("doc"), "$.rows", "array<variant>")
-    df = decoded.select("*", F.posexplode(rows).alias("position", "_elem"))
+    df = decoded.select("*", F.posexplode("records").alias("position", "_text")).withColumn("_elem", F.try_parse_json("_text"))
     return df.select(*[c for c in decoded.columns], F.col("position").cast("int").alias("position"),
                      *[F.try_variant_get(F.col("_elem"), f"$.{name}", dtype).alias(name)
                        for name, dtype in fields.items()])

@@ -154,3 +154,23 @@ def test_reference_list_and_published_rebuild(responses):
     best = max(pubs, key=lambda x: (x[0].requested_at, x[0].response_id))
     assert [g[0] for g in got] == list(range(1, len(best[1]["rows"]) + 1))
     assert [g[1] for g in got] == [_typed(e, "parcelNumber", "s") for e in best[1]["rows"]]
+
+
+def test_envelopes_are_read_strictly():
+    """Made-up bodies."""
+    from parcelspark.sources.responses import read_envelope
+
+    assert read_envelope(b'{"success":true,"rows":[{"id":1,"id":2},{"a":1.50}]}') == (True, True, ['{"id": 2}', '{"a":1.50}'])
+    assert read_envelope(b'{"success":true,"success":false,"rows":[]} ') == (True, False, [])
+    assert read_envelope(b' [1, 2] ') == (True, None, None)
+    for body in (b"{'success':true}", b'{"a":"x\ny"}', b"[1] x", b"", None, b'{"rows":[1,]}', b'{"a":1,}', b'{"a":NaN}',
+                 b"\xff", b'{"rows":[1', b'{"rows":[1]', b"{,}"):
+        assert read_envelope(body) == (False, None, None), body
+
+
+def test_large_bodies_keep_their_rows():
+    from parcelspark.sources.responses import read_envelope
+
+    record = b'{"id":1,"text":"' + b"x" * 1_000_000 + b'"}'
+    ok, success, rows = read_envelope(b'{"success":true,"rows":[' + b",".join([record] * 140) + b"]}")
+    assert ok and success and len(rows) == 140
