@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -26,6 +27,8 @@ from parcelspark.llm.piece_cache import PieceCache
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK, OVERLAP = 32_768, 256
+#: Pre-tokens that a worker keeps; about 40 MB.
+CACHED_PIECES = 200_000
 
 _coders: dict[int, "ByteBpe"] = {}
 
@@ -54,16 +57,21 @@ def pretokens(text: str, pattern: regex.Pattern, chunk: int = CHUNK, overlap: in
 
 
 class ByteBpe:
-    """Encoder and decoder of one vocabulary, with its cache of pre-tokens."""
+    """Encoder and decoder of one vocabulary; the encoder is built when first used."""
 
     def __init__(self, rank_lines: bytes, pattern: str = PATTERN):
+        tokens = (line.split() for line in rank_lines.splitlines())
+        self.token_bytes = {int(rank): base64.b64decode(token) for token, rank in tokens}
+        self.pattern = regex.compile(pattern)
+
+    @cached_property
+    def pieces(self) -> PieceCache:
+        """Pre-token -> its ids."""
         import tiktoken
 
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        coder = tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.pattern = regex.compile(pattern)
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
-        self.pieces = PieceCache(lambda piece: np.array(coder.encode_ordinary(piece), "<u4").tobytes())
+        coder = tiktoken.Encoding("byte-bpe", pat_str=self.pattern.pattern, special_tokens={},
+                                  mergeable_ranks={token: rank for rank, token in self.token_bytes.items()})
+        return PieceCache(lambda piece: np.array(coder.encode_ordinary(piece), "<u4").tobytes(), limit=CACHED_PIECES)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
