@@ -16,10 +16,11 @@ from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from parcelspark.llm.common import prepare_workers, read_documents, tokenizer_path
 from parcelspark.llm.piece_cache import PieceCache
@@ -29,6 +30,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK, OVERLAP = 32_768, 256
 #: Pre-tokens that a worker keeps; about 40 MB.
 CACHED_PIECES = 200_000
+ROWS_AT_ONCE = 500
 
 _coders: dict[int, "ByteBpe"] = {}
 
@@ -95,30 +97,39 @@ def _share(spark: SparkSession, rank_file: str):
     return shared, shared._jbroadcast.id()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that long results are passed on early."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids): the token ids of every text as packed 32-bit integers."""
     shared, key = _share(docs.sparkSession, rank_file)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(key, shared)
-        for texts in batches:
-            yield pd.Series([coder.encode(t) for t in texts], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            coder = _coder(key, shared)
+            ids = pa.array([coder.encode(text.as_py() or "") for text in rows.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column(0), ids], [id_col, "ids"])
 
-    return docs.select(id_col, encode(F.coalesce(text_col, F.lit(""))).alias("ids"))
+    return docs.select(id_col, text_col).mapInArrow(
+        encode, StructType([docs.schema[id_col], StructField("ids", BinaryType())]))
 
 
 def decode_documents(encoded: DataFrame, rank_file: str, id_col: str = "doc_id") -> DataFrame:
     """(id, ids, decoded): the bytes that the ids stand for."""
     shared, key = _share(encoded.sparkSession, rank_file)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(key, shared)
-        for ids in batches:
-            yield pd.Series([coder.decode(i) for i in ids], dtype=object)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            coder = _coder(key, shared)
+            decoded = pa.array([coder.decode(ids.as_py()) for ids in rows.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows.columns, decoded], [id_col, "ids", "decoded"])
 
-    return encoded.select(id_col, "ids", decode("ids").alias("decoded"))
+    return encoded.select(id_col, "ids").mapInArrow(
+        decode, StructType([encoded.schema[id_col], StructField("ids", BinaryType()), StructField("decoded", BinaryType())]))
 
 
 def run_byte_bpe(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
