@@ -3,14 +3,11 @@ photo export of a load batch's parcels."""
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.functions.text import safe_file_name
-from parcelspark.session import new_work_path
+from parcelspark.session import export_dir, stored
 from parcelspark.sinks.files import export_attachments
 from parcelspark.sources.tables import read_table
 
@@ -35,19 +32,24 @@ FROM property_images i JOIN inventory p ON p.id = i.ownerId WHERE i.ownerType =
 """
 
 
-def distinct_blobs(blobs: DataFrame) -> DataFrame:
-    """One row per distinct (image_id, content)."""
-    return blobs.select("image_id", "content").distinct()
+def distinct_blobs(blobs: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per distinct (image_id, content) of the listed images.
+
+    Contents are told apart by their digests, so the bytes are never a
+    grouping key, and those of other images stay in the scan.
+    """
+    wanted = blobs.select("image_id", "content").join(listed.select("image_id"), "image_id", "left_semi")
+    return wanted.withColumn("sha256", F.sha2("content", 256)).dropDuplicates(["image_id", "sha256"])
 
 
 def image_content(inventory: DataFrame, images: DataFrame, blobs: DataFrame) -> DataFrame:
     """Listed photos with their stored bytes; photos without bytes are marked missing."""
     listed = property_image_list(inventory, images)
-    b = distinct_blobs(blobs)
+    b = distinct_blobs(blobs, listed)
     j = listed.join(b, "image_id", "left")
     c = F.col("content")
     return j.select("image_id", "property_id", c, c.isNull().alias("missing"),
-                    F.length(c).cast("int").alias("byte_length"), F.sha2(c, 256).alias("sha256"))
+                    F.length(c).cast("int").alias("byte_length"), "sha256")
 
 
 def run_image_content(spark: SparkSession, root: str) -> DataFrame:
@@ -119,10 +121,10 @@ def photo_file_path(property_id, image_id, filename):
                     safe_file_name(filename))
 
 
-def one_content_per_image(blobs: DataFrame) -> DataFrame:
-    """One stored content per image id (the one with the smallest digest when
+def one_content_per_image(blobs: DataFrame, listed: DataFrame) -> DataFrame:
+    """One stored content per listed image (the one with the smallest digest when
     an image has differing contents), chosen by a partial aggregate."""
-    return blobs.groupBy("image_id").agg(
+    return blobs.join(listed.select("image_id"), "image_id", "left_semi").groupBy("image_id").agg(
         F.min_by("content", F.sha2("content", 256)).alias("content"))
 
 
@@ -131,7 +133,7 @@ def parcel_photo_files(batch: DataFrame, inventory: DataFrame, images: DataFrame
     wanted = batch.select(F.col("parcel").alias("parcelNumber")).filter(F.col("parcelNumber").isNotNull()).distinct()
     props = inventory.join(wanted, "parcelNumber", "left_semi")
     listed = property_image_list(props, images)
-    return (listed.join(one_content_per_image(blobs), "image_id")
+    return (listed.join(one_content_per_image(blobs, listed), "image_id")
             .select(F.col("parcelNumber").alias("parcel_number"), "property_id", "image_id",
                     photo_file_path(F.col("property_id"), F.col("image_id"), F.col("filename")).alias("file_path"),
                     "content"))
@@ -145,21 +147,19 @@ def photo_rejects(batch: DataFrame, inventory: DataFrame, images: DataFrame, blo
 
 
 def parcel_photos(spark: SparkSession, batch: DataFrame, inventory: DataFrame, images: DataFrame,
-                  blobs: DataFrame, target: str) -> DataFrame:
-    """Write the batch's photos under ``target`` and return this run's manifest.
+                  blobs: DataFrame, target: str, rejects_path: str) -> DataFrame:
+    """Write the batch's photos under ``target`` and return the manifest.
 
-    A rerun rewrites the same photo paths and adds no other photo files; each
-    run's manifest and rejects are kept under ``_manifest/run=<id>`` and
-    ``_rejects/run=<id>``.
+    ``target`` holds photos only, so a rerun replaces the same paths and adds
+    no other.  Photos without stored bytes are added to ``rejects_path``.
     """
-    run = f"run={datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    base = target.rstrip("/")
-    files = parcel_photo_files(batch, inventory, images, blobs)
-    export_attachments(files, target).write.parquet(f"{base}/_manifest/{run}")
-    photo_rejects(batch, inventory, images, blobs).write.parquet(f"{base}/_rejects/{run}")
-    return spark.read.parquet(f"{base}/_manifest/{run}")
+    manifest = stored(export_attachments(parcel_photo_files(batch, inventory, images, blobs), target), "photo-manifest")
+    rejects = photo_rejects(batch, inventory, images, blobs).withColumn("recorded_at", F.current_timestamp())
+    rejects.write.mode("append").parquet(rejects_path)
+    return manifest
 
 
 def run_parcel_photos(spark: SparkSession, root: str) -> DataFrame:
     tables = [read_table(spark, root, t) for t in ("property_load", "inventory", "property_images", "image_blobs")]
-    return parcel_photos(spark, *tables, target=new_work_path(spark, "parcel-photos"))
+    return parcel_photos(spark, *tables, target=f"{export_dir(spark)}/parcel-photos",
+                         rejects_path=f"{export_dir(spark)}/parcel-photos-rejects")

@@ -92,5 +92,13 @@ def published_inventory_from_responses(responses: DataFrame) -> DataFrame:
                        *[F.col(src).alias(dst) for dst, src in INVENTORY_SHEET_FIELDS])
 
 
+def failed_newest_response(responses: DataFrame) -> DataFrame:
+    """The newest published-properties response with the reason it delivers
+    nothing; no row when it succeeded or there is none."""
+    pub = responses.filter(F.col("endpoint") == PUBLISHED_ENDPOINT)
+    newest = pub.agg(F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id"))
+    return response_rejects(pub.join(newest, "response_id", "left_semi"))
+
+
 def run_published_inventory_from_responses(spark: SparkSession, root: str) -> DataFrame:
     return published_inventory_from_responses(read_table(spark, root, "api_responses"))

@@ -61,6 +61,12 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def export_dir(spark: SparkSession) -> str:
+    """The folder for files made for people: the session's setting
+    ``spark.parcelspark.export.dir``, else a fixed place in the work folder."""
+    return spark.conf.get("spark.parcelspark.export.dir", None) or f"{work_dir(spark)}/exports"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (reliable checkpoint)."""
     work_dir(df.sparkSession)

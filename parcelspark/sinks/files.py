@@ -11,15 +11,22 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from parcelspark.session import ship_package
 
 
+def arrow_uri(target: str) -> str:
+    """``target`` with the scheme pyarrow knows: Spark's ``s3a`` and ``s3n`` are ``s3`` there."""
+    scheme, colon, rest = target.partition("://")
+    return f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else target
+
+
 def _filesystem(target: str):
     """(pyarrow filesystem, path) for a local path, ``file:`` URI or remote URI."""
     from pyarrow import fs
@@ -29,19 +36,54 @@ def _filesystem(target: str):
             root = root[1:]
         return fs.LocalFileSystem(), root.rstrip("/")
     if "://" in target:
-        filesystem, root = fs.FileSystem.from_uri(target)
+        filesystem, root = fs.FileSystem.from_uri(arrow_uri(target))
         return filesystem, root.rstrip("/")
     return fs.LocalFileSystem(), target.rstrip("/")
 
 
-def write_file(filesystem, path: str, data: bytes) -> None:
-    """Write ``data`` to ``path`` through a temporary sibling and a rename."""
+@contextmanager
+def replacing(filesystem, path: str):
+    """An output stream whose content becomes ``path`` when the block ends
+    without an error; after an error its temporary file is removed and
+    ``path`` is as it was."""
     folder = path.rsplit("/", 1)[0]
     filesystem.create_dir(folder, recursive=True)
     tmp = f"{folder}/.tmp-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(tmp) as out:
+    out = filesystem.open_output_stream(tmp)
+    try:
+        yield out
+        out.close()
+        filesystem.move(tmp, path)
+    except BaseException:
+        out.close()
+        filesystem.delete_file(tmp)
+        raise
+
+
+def write_file(filesystem, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path``, replacing it as a whole."""
+    with replacing(filesystem, path) as out:
         out.write(data)
-    filesystem.move(tmp, path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) as Spark itself resolves ``path``, for listings on the driver."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    filesystem, p = hadoop_path(spark, path)
+    return filesystem.exists(p)
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Full URIs of the folders directly below ``path`` whose names start with ``prefix``."""
+    filesystem, p = hadoop_path(spark, path)
+    if not filesystem.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in filesystem.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
 def export_attachments(df: DataFrame, target: str, path_col: str = "file_path",

@@ -4,13 +4,13 @@ Rows are hash-partitioned by output file and sorted inside each partition
 (file, sheet, then the requested order), and a ``mapInArrow`` task streams
 them into the sheet XML of a ZIP archive, one Arrow batch at a time: a
 workbook never has to fit in memory, and nothing passes through the
-driver.  Each task returns one manifest row per file written.
+driver.  Each task returns one manifest row per sheet written.
 
 Strings are always written as text cells (never formulas); NULL and empty
-text become blank cells.  A sheet is limited to 1,048,576 rows and a cell
-to 32,767 characters: exceeding either fails the job instead of truncating.
-Files are written under a temporary name and renamed, so a rerun replaces
-the same files and leaves no partial ones.
+text become blank cells.  A sheet holds 1,048,576 rows; further rows go
+to a next file.  A cell over 32,767 characters fails the job instead of being
+truncated.  Files are written under a temporary name and renamed, so a rerun
+replaces the same files and a failure leaves no partial ones.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from __future__ import annotations
 import datetime
 import decimal
 import re
-import uuid
 import zipfile
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelspark.session import ship_package
-from parcelspark.sinks.files import _filesystem
+from parcelspark.sinks.files import _filesystem, replacing
 
 MAX_ROWS = 1_048_576
 MAX_CELL_CHARS = 32_767
@@ -175,6 +176,10 @@ class WorkbookWriter:
         self._row(values, cur)
         self.counts[self.index] += 1
 
+    def is_full(self, index: int, max_rows: int) -> bool:
+        """Whether sheet ``index`` already has ``max_rows`` rows, its header included."""
+        return index == self.index and self.rows >= max_rows
+
     def _end_sheet(self) -> None:
         if self.out is not None:
             self._w("</sheetData></worksheet>")
@@ -195,12 +200,14 @@ MANIFEST_SCHEMA = StructType([StructField("file_name", StringType()), StructFiel
 
 def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], file_col: str | None = None,
                      file_name: str | None = None, sheet_col: str | None = None,
-                     order_by: Sequence = ()) -> DataFrame:
+                     order_by: Sequence = (), max_rows: int = MAX_ROWS) -> DataFrame:
     """Write workbooks under ``target`` and return a manifest (file, sheet, rows).
 
     ``file_col`` names each row's file (one workbook per value); otherwise
     every row goes to ``file_name``.  ``sheet_col`` holds each row's sheet
     name for multi-sheet workbooks.  Rows are written in ``order_by`` order.
+    ``file_name`` is written with its header rows even when there are no rows.
+    A sheet of more than ``max_rows`` rows goes on in ``<name>.part2.xlsx``.
     """
     ship_package(df.sparkSession)
     names = [s.name for s in sheets]
@@ -216,45 +223,31 @@ def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], fi
     if file_col:
         rows = rows.repartition("_file")
     else:
-        rows = rows.repartition(1)
+        # A row of no sheet, so that the task has a file to write when there are no rows.
+        opener = df.sparkSession.range(1).select(F.lit(file_name).alias("_file"), F.lit(-1).alias("_sheet"))
+        rows = rows.unionByName(opener, allowMissingColumns=True).repartition(1)
     order = [F.col("_file"), F.col("_sheet")] + [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order_by))]
     rows = rows.sortWithinPartitions(*order).drop(*[f"_o{i}" for i in range(len(order_by))])
 
     def write(batches):
         filesystem, root = _filesystem(target)
-        current, writer, stream, tmp = None, None, None, None
-
-        def finish():
-            writer.close()
-            stream.close()
-            filesystem.move(tmp, f"{root}/{current}")
-            return [(current, s.name, n) for s, n in zip(sheets, writer.counts)]
-
-        out = []
-        for batch in batches:
-            data = batch.to_pydict()
-            for i in range(batch.num_rows):
-                f = data["_file"][i]
-                if f != current:
-                    if writer is not None:
-                        out.extend(finish())
-                    if f is None or "/" in f or f.startswith("."):
-                        raise ValueError(f"unsafe workbook name: {f!r}")
-                    current = f
-                    filesystem.create_dir(root, recursive=True)
-                    tmp = f"{root}/.tmp-{uuid.uuid4().hex}"
-                    stream = filesystem.open_output_stream(tmp)
+        records = (record for batch in batches for record in batch.to_pylist())
+        for name, group in groupby(records, key=itemgetter("_file")):
+            if name is None or "/" in name or name.startswith("."):
+                raise ValueError(f"unsafe workbook name: {name!r}")
+            waiting, part = next(group), 1
+            while waiting is not None:
+                part_name = name if part == 1 else f"{name.removesuffix('.xlsx')}.part{part}.xlsx"
+                with replacing(filesystem, f"{root}/{part_name}") as stream:
                     writer = WorkbookWriter(stream, sheets)
-                s = data["_sheet"][i]
-                writer.start_sheet(s)
-                writer.add_row([data[c][i] for c in sheets[s].columns])
-            if len(out) > 1000:
-                yield _manifest_batch(out)
-                out = []
-        if writer is not None:
-            out.extend(finish())
-        if out:
-            yield _manifest_batch(out)
+                    while waiting is not None and not writer.is_full(waiting["_sheet"], max_rows):
+                        if waiting["_sheet"] >= 0:
+                            writer.start_sheet(waiting["_sheet"])
+                            writer.add_row([waiting[c] for c in sheets[waiting["_sheet"]].columns])
+                        waiting = next(group, None)
+                    writer.close()
+                yield _manifest_batch([(part_name, s.name, n) for s, n in zip(sheets, writer.counts)])
+                part += 1
 
     return rows.mapInArrow(write, MANIFEST_SCHEMA)
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelspark.sinks.files import _filesystem
+from parcelspark.sinks.files import child_folders, hadoop_path, path_exists
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -16,12 +16,11 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     The file source watches folders; a single-file table is watched through
     its parent folder with a file-name filter.
     """
-    from pyarrow import fs
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    filesystem, local = _filesystem(path)
-    if filesystem.get_file_info(local).type == fs.FileType.File:
+    filesystem, source = hadoop_path(spark, path)
+    if filesystem.getFileStatus(source).isFile():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
@@ -39,18 +38,9 @@ def run_until_caught_up(writer: DataStreamWriter, once: bool = True):
     return query
 
 
-def _complete_attempts(path: str) -> list[str]:
+def _complete_attempts(spark: SparkSession, path: str) -> list[str]:
     """Attempt folders below a batch folder that finished writing."""
-    from pyarrow import fs
-    filesystem, root = _filesystem(path)
-    info = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    attempts = sorted(i.path for i in info if i.type == fs.FileType.Directory and i.base_name.startswith("attempt="))
-    return [a for a in attempts if filesystem.get_file_info(f"{a}/_SUCCESS").type != fs.FileType.NotFound]
-
-
-def batch_done(path: str) -> bool:
-    """True when some attempt of a batch output was completely written."""
-    return bool(_complete_attempts(path))
+    return [a for a in child_folders(spark, path, "attempt=") if path_exists(spark, f"{a}/_SUCCESS")]
 
 
 def write_batch_once(df: DataFrame, path: str) -> None:
@@ -60,27 +50,11 @@ def write_batch_once(df: DataFrame, path: str) -> None:
     died half-way is never overwritten or removed; readers take the first
     complete attempt.
     """
-    if not batch_done(path):
+    if not _complete_attempts(df.sparkSession, path):
         df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
 
 
-def list_batches(path: str) -> list[str]:
+def list_batches(spark: SparkSession, path: str) -> list[str]:
     """The complete output of every finished batch below ``path``, in batch order."""
-    from pyarrow import fs
-    filesystem, root = _filesystem(path)
-    info = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    batches = [i.path for i in info if i.type == fs.FileType.Directory and i.base_name.startswith("batch=")]
-    out = []
-    for b in sorted(batches, key=lambda p: int(p.rsplit("=", 1)[1])):
-        done = _complete_attempts(b)
-        if done:
-            out.append(_with_scheme(path, done[0]))
-    return out
-
-
-def _with_scheme(original: str, fs_path: str) -> str:
-    """Give a path listed by pyarrow the URI scheme of the folder it came
-    from (object stores list paths without one); local paths stay plain."""
-    if "://" in original and not original.startswith("file:"):
-        return original.split("://", 1)[0] + "://" + fs_path.lstrip("/")
-    return fs_path
+    batches = sorted(child_folders(spark, path, "batch="), key=lambda p: int(p.rsplit("=", 1)[1]))
+    return [done[0] for b in batches if (done := _complete_attempts(spark, b))]

@@ -47,7 +47,7 @@ def start_failure_rate(spark: SparkSession, source: str, checkpoint: str, output
 
 
 def current_failure_rates(spark: SparkSession, output: str) -> DataFrame:
-    batches = list_batches(output)
+    batches = list_batches(spark, output)
     if not batches:
         return spark.createDataFrame([], "endpoint string, hour_start timestamp, responses long, "
                                          "rejects long, reject_rate double")

@@ -44,7 +44,7 @@ def start_inventory_snapshot(spark: SparkSession, source: str, checkpoint: str,
 
 def current_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The public inventory sheet of the newest successful response so far."""
-    batches = list_batches(f"{output}/snapshot")
+    batches = list_batches(spark, f"{output}/snapshot")
     fields = "position int, parcel string, street_address string, zip_code string, property_class string, " \
              "neighborhood string, price decimal(18,2), zoning string, parcel_size double, status string"
     if not batches:

@@ -22,11 +22,10 @@ def start_photo_export(spark: SparkSession, images_source: str, inventory: DataF
     """Run the photo export stream; files go to ``<output>/files``."""
     schema = spark.read.parquet(images_source).schema
     stream = read_stream(spark, images_source, schema, max_files_per_trigger)
-    contents = one_content_per_image(blobs)
 
     def export(batch: DataFrame, batch_id: int) -> None:
         listed = property_image_list(inventory, batch)
-        files = (listed.join(contents, "image_id")
+        files = (listed.join(one_content_per_image(blobs, listed), "image_id")
                  .select("property_id", "image_id",
                          photo_file_path(F.col("property_id"), F.col("image_id"), F.col("filename")).alias("file_path"),
                          "content"))
@@ -42,7 +41,7 @@ def start_photo_export(spark: SparkSession, images_source: str, inventory: DataF
 
 def exported_photos(spark: SparkSession, output: str) -> DataFrame:
     """Manifest of every photo written so far."""
-    batches = list_batches(f"{output}/manifest")
+    batches = list_batches(spark, f"{output}/manifest")
     if not batches:
         return spark.createDataFrame([], "property_id long, image_id long, file_path string, "
                                          "byte_length int, sha256 string")

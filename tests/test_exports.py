@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelspark.plans import exports as ex
 from parcelspark.plans import inventory as inv
 from parcelspark.plans import parties
+from parcelspark.sinks.files import arrow_uri, child_folders
 from parcelspark.sinks.xlsx import SheetSpec, export_workbooks, read_sheet
 from parcelspark.sources.tables import read_table
 from tests.conftest import sf_dir
@@ -29,11 +30,77 @@ def test_published_inventory_workbook(spark, tmp_path):
         assert 'width="25"' in xml and ' s="1"' in xml
 
 
+def _responses(spark, *bodies):
+    """Made-up published-properties responses, oldest first: (status, body)."""
+    rows = [(i, "property/getPublishedProperties", status, bytearray(body.encode()), f"2024-01-0{i + 1}")
+            for i, (status, body) in enumerate(bodies)]
+    return spark.createDataFrame(rows, "response_id long, endpoint string, status_code int, body binary, day string") \
+        .withColumn("requested_at", F.col("day").cast("timestamp"))
+
+
+GOOD = '{"success": true, "rows": [{"parcelNumber": "7001"}]}'
+
+
 def test_refresh_keeps_previous_export_on_failure(spark, tmp_path):
-    empty = spark.createDataFrame([], inv.run_published_inventory(spark, sf_dir("sf0.001")).schema)
-    out = ex.refresh_inventory_export(empty, str(tmp_path), str(tmp_path / "_rejects")).collect()
-    assert out == [] and not os.path.exists(tmp_path / "Inventory-Export.xlsx")
-    assert spark.read.parquet(str(tmp_path / "_rejects")).count() == 1
+    target, rejects = str(tmp_path / "out"), str(tmp_path / "rejects")
+    path = os.path.join(target, "Inventory-Export.xlsx")
+    rows = ex.refresh_inventory_export(_responses(spark, (200, GOOD)), target, rejects)
+    assert [r.parcel for r in rows.collect()] == ["7001"] and read_sheet(path)[1] == ["7001"]
+    before = open(path, "rb").read()
+    newer = _responses(spark, (200, GOOD.replace("7001", "7002")), (500, ""))
+    rows = ex.refresh_inventory_export(newer, target, rejects)
+    assert [r.parcel for r in rows.collect()] == ["7002"] and open(path, "rb").read() == before
+    assert [(r.response_id, r.reason) for r in spark.read.parquet(rejects).collect()] == [(1, "http_error")]
+
+
+def test_refresh_without_properties_or_responses(spark, tmp_path):
+    target, rejects = str(tmp_path / "out"), str(tmp_path / "rejects")
+    assert ex.refresh_inventory_export(_responses(spark, (500, "")), target, rejects).isEmpty()
+    assert not os.path.exists(target)
+    empty = _responses(spark, (200, GOOD), (200, '{"success": true, "rows": []}'))
+    assert ex.refresh_inventory_export(empty, target, rejects).isEmpty()
+    assert read_sheet(os.path.join(target, "Inventory-Export.xlsx")) == [list(inv.INVENTORY_SHEET_HEADERS)]
+
+
+@pytest.mark.parametrize("job,name,first_headers", [
+    (ex.write_published_inventory, "Inventory-Export", ["Parcel", "Street Address"]),
+    (ex.write_person_import, "person-import", ["First Name", "Last Name"]),
+    (ex.write_organization_import, "organization-import", ["Class", "Legal Name"]),
+    (ex.write_party_import, "party-import", ["Class", "Legal Name"]),
+    (ex.write_property_import, "property-import", ["Parcel Number", "Property Status"]),
+])
+def test_jobs_write_their_workbooks(spark, tmp_path, job, name, first_headers):
+    spark.conf.set("spark.parcelspark.export.dir", str(tmp_path))
+    try:
+        rows = job(spark, sf_dir("sf0.001"))
+    finally:
+        spark.conf.unset("spark.parcelspark.export.dir")
+    file, = [f for f in os.listdir(tmp_path) if f.endswith(".xlsx")]
+    assert file.startswith(name)
+    sheets = [read_sheet(str(tmp_path / file), i + 1) for i in range(2 if name == "party-import" else 1)]
+    assert sheets[0][0][:2] == first_headers
+    assert sum(len(s) - 1 for s in sheets) == rows.count() > 0
+
+
+def test_long_sheets_go_on_in_a_next_file(spark, tmp_path):
+    df = spark.range(7).select(F.col("id").alias("v"))
+    spec = SheetSpec("S", ("v",), ("V",))
+    manifest = export_workbooks(df, str(tmp_path), [spec], file_name="w.xlsx", order_by=["v"], max_rows=4).collect()
+    assert [(m.file_name, m.rows) for m in manifest] == [("w.xlsx", 3), ("w.part2.xlsx", 3), ("w.part3.xlsx", 1)]
+    assert [r[0] for m in manifest for r in read_sheet(str(tmp_path / m.file_name))[1:]] == [str(i) for i in range(7)]
+
+
+def test_storage_paths():
+    assert arrow_uri("s3a://bucket/a b/c") == "s3://bucket/a b/c"
+    assert arrow_uri("hdfs://nn:8020/work/out") == "hdfs://nn:8020/work/out"
+    assert arrow_uri("/data/s3a") == "/data/s3a"
+
+
+def test_folder_listings_keep_the_whole_address(spark, tmp_path):
+    (tmp_path / "batch=1").mkdir()
+    (tmp_path / "other").mkdir()
+    assert child_folders(spark, f"file://{tmp_path}", "batch=") == [f"file:{tmp_path}/batch=1"]
+    assert child_folders(spark, str(tmp_path / "none"), "batch=") == []
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -65,6 +132,7 @@ def test_cells_are_text_and_limits_enforced(spark, tmp_path):
     spec = SheetSpec("S", ("a", "b"), ("A", "B"))
     with pytest.raises(Exception):
         export_workbooks(df, str(tmp_path / "long"), [spec], file_name="w.xlsx").collect()
+    assert os.listdir(tmp_path / "long") == []
     ok = df.filter(F.length("a") < 100)
     export_workbooks(ok, str(tmp_path / "fine"), [spec], file_name="w.xlsx").collect()
     sheet = read_sheet(str(tmp_path / "fine" / "w.xlsx"))

@@ -28,7 +28,7 @@ def test_parcel_photos_written_and_safe(spark, sf, tmp_path):
     root = sf_dir(sf)
     tables = [read_table(spark, root, t) for t in ("property_load", "inventory", "property_images", "image_blobs")]
     target = str(tmp_path / "photos")
-    manifest = ph.parcel_photos(spark, *tables, target=target).collect()
+    manifest = ph.parcel_photos(spark, *tables, target=target, rejects_path=str(tmp_path / "rejects")).collect()
     paths = [r.file_path for r in manifest]
     assert len(paths) == len(set(paths))
     for r in manifest:
@@ -44,10 +44,8 @@ def test_parcel_photos_written_and_safe(spark, sf, tmp_path):
     stored = {r.image_id for r in tables[3].collect()}
     want = {r.id for r in tables[2].collect() if r.ownerType == "PROPERTY" and r.ownerId in props and r.id in stored}
     assert {r.image_id for r in manifest} == want
-    written = {os.path.relpath(os.path.join(d, f), target) for d, _, fs in os.walk(target) for f in fs
-               if not d.startswith(os.path.join(target, "_"))}
+    written = {os.path.relpath(os.path.join(d, f), target) for d, _, fs in os.walk(target) for f in fs if not f.endswith(".crc")}
     assert written == set(paths)
-    again = ph.parcel_photos(spark, *tables, target=target).collect()
-    rewritten = {os.path.relpath(os.path.join(d, f), target) for d, _, fs in os.walk(target) for f in fs
-                 if not d.startswith(os.path.join(target, "_"))}
+    again = ph.parcel_photos(spark, *tables, target=target, rejects_path=str(tmp_path / "rejects")).collect()
+    rewritten = {os.path.relpath(os.path.join(d, f), target) for d, _, fs in os.walk(target) for f in fs if not f.endswith(".crc")}
     assert rewritten == written and sorted(r.file_path for r in again) == sorted(paths)
