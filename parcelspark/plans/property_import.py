@@ -21,7 +21,8 @@ from parcelspark.operators.layouts import blank, null_text
 from parcelspark.operators.skew import salted_left_join
 from parcelspark.plans.parcel_geometry import whole_feet_text
 from parcelspark.plans.spatial import LABEL_COLUMNS, district_label_product, parcel_shapes
-from parcelspark.session import cpu_partitions, cut_lineage, new_work_path
+from parcelspark.session import cpu_partitions, cut_lineage, export_dir
+from parcelspark.sinks.keyed_table import merge_into_table, read_keyed_table, replace_by_key
 from parcelspark.sources.tables import read_table
 
 # Sheet headers of the property import, in column order (one ends in a blank).
@@ -81,6 +82,8 @@ def enriched_records(batch: DataFrame, parcels: DataFrame, assessments: DataFram
                      "inventory_type", "tag")
     p = parcels.select("parcel_c", "streetAddress", "zipcode", "estsqft", "geom_wkt")
     a = assessments.select("Parcel_Number", "Legal_Description", "Deed_Date", "Gross_Value")
+    # Only the batch's part of the county-wide assessments goes on to the join and its search for hot keys.
+    a = a.join(b.select(F.col("batch_parcel").alias("Parcel_Number")).distinct(), "Parcel_Number", "left_semi")
     bp = b.join(p, b.batch_parcel == p.parcel_c, "left")
     return salted_left_join(bp, a, "parcel_c", "Parcel_Number")
 
@@ -176,38 +179,19 @@ def run_property_import(spark: SparkSession, root: str) -> DataFrame:
                              ("property_load", "parcels", "assessments", "districts")))
 
 
-def merge_by_parcel(standing: DataFrame | None, incoming: DataFrame, key: str = "parcel_number") -> DataFrame:
-    """Upsert: rows of ``incoming`` replace every standing row with the same
-    parcel number; other standing rows stay.  Rows without a parcel number
-    cannot be keyed and are taken from ``incoming`` only."""
-    fresh = incoming
-    if standing is None:
-        return fresh
-    keys = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
-    kept = standing.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
-    return kept.unionByName(fresh)
-
-
-def write_table_version(df: DataFrame, table_path: str, version: int) -> str:
-    """Write one version of a standing table; earlier versions stay readable
-    until their owner removes them."""
-    path = f"{table_path.rstrip('/')}/version={version:06d}"
-    df.write.parquet(path)
-    return path
-
-
-def property_import_merge(spark: SparkSession, batch: DataFrame, parcels: DataFrame,
-                          assessments: DataFrame, districts: DataFrame, table_path: str,
-                          standing_version: str | None = None, version: int = 1,
-                          site: ImportSite = ImportSite()) -> DataFrame:
+def property_import_merge(batch: DataFrame, parcels: DataFrame, assessments: DataFrame, districts: DataFrame,
+                          table_path: str, site: ImportSite = ImportSite()) -> DataFrame:
     """Merge one batch's import rows into the standing table at ``table_path``
-    and return the new version."""
+    and return the whole table.
+
+    The batch's rows replace those of the same parcel number; all others stay,
+    also those without a parcel number.
+    """
     incoming = property_import(batch, parcels, assessments, districts, site)
-    standing = spark.read.parquet(standing_version) if standing_version else None
-    path = write_table_version(merge_by_parcel(standing, incoming), table_path, version)
-    return spark.read.parquet(path)
+    merge_into_table(incoming, table_path, "parcel_number", replace_by_key("parcel_number"))
+    return read_keyed_table(batch.sparkSession, table_path, incoming.schema)
 
 
 def run_property_import_merge(spark: SparkSession, root: str) -> DataFrame:
     tables = [read_table(spark, root, t) for t in ("property_load", "parcels", "assessments", "districts")]
-    return property_import_merge(spark, *tables, table_path=new_work_path(spark, "property-table"))
+    return property_import_merge(*tables, table_path=f"{export_dir(spark)}/property-table")

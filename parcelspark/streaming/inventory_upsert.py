@@ -3,10 +3,8 @@
 A streaming aggregation keeps, per parcel number, the row with the greatest
 (updatedAt, id); a late update with an older timestamp never wins.  In
 update mode each micro-batch emits only the parcel numbers it touched, and
-writes them as a change set under its batch id.  The current table is the
-newest change per parcel number over all change sets (see
-:func:`current_inventory`), and :func:`compact` folds the change sets into
-a new base so readers do not scan a growing history.
+these are merged into the target table, which rewrites only the buckets they
+fall in.  A replayed batch merges to the same rows.
 """
 
 from __future__ import annotations
@@ -14,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.streaming.common import list_batches, read_stream, run_until_caught_up, write_batch_once
+from parcelspark.sinks.keyed_table import merge_into_table, read_keyed_table
+from parcelspark.streaming.common import read_stream, run_until_caught_up
 
 UPSERT_COLUMNS = ("parcelNumber", "id", "propertyAddress1", "postalCode", "currentStatus", "askingPrice",
                   "published", "buyer_application_id", "updatedAt")
@@ -33,17 +32,17 @@ def start_inventory_upsert(spark: SparkSession, source: str, checkpoint: str, ou
     stream = read_stream(spark, source, schema, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{output}/changes/batch={batch_id}")
+        merge_into_table(batch.select(*UPSERT_COLUMNS), f"{output}/table", "parcelNumber",
+                         lambda standing, incoming: latest_per_parcel(standing.unionByName(incoming))
+                         .select(*UPSERT_COLUMNS))
 
     run_until_caught_up(latest_per_parcel(stream).writeStream.outputMode("update").foreachBatch(merge)
                         .option("checkpointLocation", f"{checkpoint}/upsert"), once)
 
 
 def current_inventory(spark: SparkSession, output: str) -> DataFrame:
-    """The target table: newest row per parcel number over all change sets."""
-    parts = list_batches(f"{output}/changes")
-    if not parts:
-        return spark.createDataFrame([], "parcelNumber string, id long, propertyAddress1 string, postalCode string, "
-                                         "currentStatus string, askingPrice decimal(18,2), published string, "
-                                         "buyer_application_id long, updatedAt timestamp")
-    return latest_per_parcel(spark.read.parquet(*parts)).select(*UPSERT_COLUMNS)
+    """The target table: the newest row per parcel number."""
+    return read_keyed_table(spark, f"{output}/table",
+                            "parcelNumber string, id long, propertyAddress1 string, postalCode string, "
+                            "currentStatus string, askingPrice decimal(18,2), published string, "
+                            "buyer_application_id long, updatedAt timestamp")
