@@ -411,3 +411,44 @@ def buyer_cluster_import_conflicts(inventory: DataFrame, applications: DataFrame
 def run_buyer_cluster_import_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return buyer_cluster_import_conflicts(*(read_table(spark, root, t) for t in
                                             ("inventory", "applications", "auth_users", "applicant_profiles")))
+
+
+def bare_name(name):
+    """The letters, marks and digits of a name in lower case.  Both small
+    sigmas become one, since lower-casing picks between them by position."""
+    return F.translate(F.lower(F.regexp_replace(name, r"[^\p{L}\p{M}\p{Nd}]", "")), "ς", "σ")
+
+
+def organization_name_variants(inventory: DataFrame, applications: DataFrame, organizations: DataFrame,
+                               service_parties: DataFrame) -> DataFrame:
+    """Organizations on the import sheet or already held by the service whose
+    names differ only in letter case, blanks or punctuation."""
+    bought = applications.join(inventory.select(F.col("buyer_application_id").alias("id")), "id", "left_semi")
+    on_sheet = organizations.join(bought.select(F.col("organization_id").alias("id")), "id", "left_semi")
+    names = (on_sheet.select(F.lit("sheet").alias("source"), F.col("id").alias("record_id"), "name")
+             .unionByName(service_parties.select(F.lit("service").alias("source"), F.col("party_id").alias("record_id"),
+                                                 F.col("legal_name").alias("name")))
+             .filter(F.col("name").isNotNull()).withColumn("_bare", bare_name(F.col("name"))))
+    groups = (names.select("_bare", "name").distinct().groupBy("_bare")
+              .agg(F.min("name").alias("group_name"), F.count(F.lit(1)).alias("group_names"))
+              .filter(F.col("group_names") >= 2))
+    return names.join(groups, "_bare").drop("_bare")
+
+
+def run_organization_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return organization_name_variants(*(read_table(spark, root, t) for t in
+                                        ("inventory", "applications", "organizations", "service_parties")))
+
+
+ORGANIZATION_NAME_VARIANTS_SQL = """
+WITH names AS (
+  SELECT 'sheet' AS source, id AS record_id, name FROM organizations WHERE id IN (
+    SELECT organization_id FROM applications WHERE id IN (SELECT buyer_application_id FROM inventory))
+  UNION ALL SELECT 'service', party_id, legal_name FROM service_parties),
+bare AS (
+  SELECT *, replace(lower(regexp_replace(name, '[^\\p{L}\\p{M}\\p{Nd}]', '', 'g')), 'ς', 'σ') AS bare
+  FROM names WHERE name IS NOT NULL)
+SELECT source, record_id, name, min(name) OVER (PARTITION BY bare) AS group_name, group_names
+FROM bare JOIN (SELECT bare, count(DISTINCT name) AS group_names FROM bare GROUP BY bare) USING (bare)
+WHERE group_names >= 2
+"""

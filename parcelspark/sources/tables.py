@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "property_load", "parcels", "assessments", "districts", "inventory",
-    "applications", "auth_users", "applicant_profiles", "organizations",
+    "applications", "auth_users", "applicant_profiles", "organizations", "service_parties",
     "property_images", "image_blobs", "api_responses",
 )
 
