@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
-    "property_load", "parcels", "assessments", "districts", "inventory",
+    "property_load", "parcels", "assessments", "districts", "inventory", "approved_prices",
     "applications", "auth_users", "applicant_profiles", "organizations", "service_parties",
     "property_images", "image_blobs", "api_responses",
 )
