@@ -20,7 +20,7 @@ from parcelspark.functions.wkt import to_wkt
 from parcelspark.operators.layouts import blank, null_text
 from parcelspark.operators.skew import salted_left_join
 from parcelspark.plans.parcel_geometry import whole_feet_text
-from parcelspark.plans.spatial import LABEL_COLUMNS, district_label_product, parcel_shapes
+from parcelspark.plans.spatial import district_label_product, outline_digest, parcel_shapes
 from parcelspark.session import cpu_partitions, cut_lineage, export_dir
 from parcelspark.sinks.keyed_table import merge_into_table, read_keyed_table, replace_by_key
 from parcelspark.sources.tables import read_table
@@ -80,7 +80,8 @@ def enriched_records(batch: DataFrame, parcels: DataFrame, assessments: DataFram
     """Batch rows with their parcel (all columns) and assessment rows."""
     b = batch.select(F.col("parcel").alias("batch_parcel"), "property_status", "property_class",
                      "inventory_type", "tag")
-    p = parcels.select("parcel_c", "streetAddress", "zipcode", "estsqft", "geom_wkt")
+    p = parcels.select("parcel_c", "streetAddress", "zipcode", "estsqft",
+                       outline_digest(F.col("geom_wkt")).alias("outline"))
     a = assessments.select("Parcel_Number", "Legal_Description", "Deed_Date", "Gross_Value")
     # Only the batch's part of the county-wide assessments goes on to the join and its search for hot keys.
     a = a.join(b.select(F.col("batch_parcel").alias("Parcel_Number")).distinct(), "Parcel_Number", "left_semi")
@@ -90,25 +91,26 @@ def enriched_records(batch: DataFrame, parcels: DataFrame, assessments: DataFram
 
 def batch_parcel_labels(batch: DataFrame, parcels: DataFrame, districts: DataFrame) -> DataFrame:
     """Geometry derivations and the product of district labels for every
-    distinct (parcel_c, geom_wkt) the batch names."""
+    distinct (parcel number, outline) the batch names."""
     wanted = parcels.join(batch.select(F.col("parcel").alias("parcel_c")).distinct(), "parcel_c", "left_semi")
     # Parse the batch's parcels once, spread over every core, and store them:
     # both the label join and the geometry columns read the stored shapes.
-    wanted = wanted.select("parcel_c", "geom_wkt").repartition(cpu_partitions(parcels.sparkSession))
+    wanted = wanted.select("parcel_c", "geom_wkt", outline_digest(F.col("geom_wkt")).alias("outline"))
+    wanted = wanted.repartition(cpu_partitions(parcels.sparkSession))
     shapes = cut_lineage(parcel_shapes(wanted))
-    labels = district_label_product(shapes, districts).drop("_n")
-    geo = shapes.select("parcel_c", "geom_wkt", "pgeom", "penv", "cx", "cy").dropDuplicates(
-        ["parcel_c", "geom_wkt"])
+    labels = district_label_product(shapes, districts)
+    geo = shapes.select("parcel_c", "outline", "geom_wkt", "pgeom", "penv", "cx", "cy").dropDuplicates(
+        ["parcel_c", "outline"])
     dx = F.col("penv.xmax") - F.col("penv.xmin")
     dy = F.col("penv.ymax") - F.col("penv.ymin")
     ll = transform_point(F.col("cx"), F.col("cy"), 2965, 4326)
     kind = F.when(F.upper(F.ltrim("geom_wkt")).startswith("MULTI"), "MULTIPOLYGON").otherwise("POLYGON")
     geo = geo.select(
-        "parcel_c", "geom_wkt",
+        "parcel_c", "outline",
         whole_feet_text(F.least(dx, dy)).alias("_short"), whole_feet_text(F.greatest(dx, dy)).alias("_long"),
         ll["y"].alias("_lat"), ll["x"].alias("_lon"),
         to_wkt(reproject(F.col("pgeom"), 2965, 4326), kind).alias("_boundary"))
-    return geo.join(labels, ["parcel_c", "geom_wkt"], "left")
+    return geo.join(labels, ["parcel_c", "outline"], "left")
 
 
 def property_layout(site: ImportSite):
@@ -168,8 +170,8 @@ def property_import(batch: DataFrame, parcels: DataFrame, assessments: DataFrame
     """The 66-column property import of one load batch (distinct rows)."""
     records = enriched_records(batch, parcels, assessments)
     labels = batch_parcel_labels(batch, parcels, districts)
-    joined = records.join(labels.withColumnRenamed("parcel_c", "_lpc").withColumnRenamed("geom_wkt", "_lgw"),
-                          (records["parcel_c"] == F.col("_lpc")) & records["geom_wkt"].eqNullSafe(F.col("_lgw")),
+    joined = records.join(labels.withColumnRenamed("parcel_c", "_lpc").withColumnRenamed("outline", "_outline"),
+                          (records["parcel_c"] == F.col("_lpc")) & records["outline"].eqNullSafe(F.col("_outline")),
                           "left")
     return joined.select(*[expr.alias(name) for name, expr in property_layout(site)]).distinct()
 

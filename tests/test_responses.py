@@ -1,4 +1,3 @@
-import datetime
 import decimal
 import json
 
