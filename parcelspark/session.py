@@ -84,23 +84,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_fs_path(path), exist_ok=True)
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Give CPU-heavy geometry work at least one partition per core.
 
