@@ -88,6 +88,18 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"}
 
 
+def test_language_models_keep_rare_runs(spark):
+    # Made-up texts of random letters: two languages that differ only in runs they hold once.
+    random.seed(4)
+    common = ["".join(chr(random.randrange(0x4e00, 0x6000)) for _ in range(5_000)) for _ in range(80)]
+    rare = {lang: "".join(chr(random.randrange(0x7000, 0x7800)) for _ in range(300)) for lang in ("aa", "bb")}
+    training = spark.createDataFrame([(i, text, lang) for lang in rare for i, text in enumerate([*common, rare[lang]])],
+                                     "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, rare["aa"][50:150]), (2, rare["bb"][50:150])], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(docs, training).collect()}
+    assert found == {1: "aa", 2: "bb"}
+
+
 def test_quality_agrees_with_held_out_labels(spark):
     docs = spark.read.parquet(sf_dir() + "/documents.parquet")
     labels = spark.read.parquet(sf_dir() + "/labels.parquet").filter("quality IS NOT NULL")
