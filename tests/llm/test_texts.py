@@ -100,6 +100,15 @@ def test_language_models_keep_rare_runs(spark):
     assert found == {1: "aa", 2: "bb"}
 
 
+def test_small_languages_reject_texts(spark):
+    # Made-up texts: one of 40,000 is in the second language.
+    training = spark.range(40_000).selectExpr("id AS doc_id", "IF(id = 7, 'der hund und die katze', 'the cat and the dog') AS text",
+                                             "IF(id = 7, 'de', 'en') AS lang")
+    docs = spark.createDataFrame([(1, "die katze und der hund"), (2, "undxqj undvvk undwwz undqqy")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["lang_pred"], r["rejected"]) for r in languages.identify_languages(docs, training).collect()}
+    assert found == {1: ("de", False), 2: ("de", True)}
+
+
 def test_quality_agrees_with_held_out_labels(spark):
     docs = spark.read.parquet(sf_dir() + "/documents.parquet")
     labels = spark.read.parquet(sf_dir() + "/labels.parquet").filter("quality IS NOT NULL")
