@@ -4,6 +4,9 @@ Geometries are nested arrays (see :mod:`parcelspark.functions.wkt`).  Sums
 run over ring vertices with ``aggregate``; coordinates are shifted to a
 local origin (the geometry's first vertex) before products are formed,
 since state-plane northings are near 1.6 million feet.
+
+Edges hold whole numbers: coordinates times ``GRID``.  Eight decimal places of
+the written text are then exact, and so is the middle between two vertices.
 """
 
 from __future__ import annotations
@@ -11,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distance (feet) within which a point counts as lying on an edge; far below
-# the 0.01 ft resolution of the coordinates, it only absorbs rounding.
-ON_EDGE_TOLERANCE = 1e-6
+# Whole steps in one unit of a coordinate: eight decimal places, halved once.
+GRID = 2e8
 
 
 def vertices(geom: Column) -> Column:
@@ -101,97 +103,24 @@ def with_area_and_centroid(df, geom_col: str = "geom", area_col: str = "area",
             .drop(m))
 
 
+def let(value: Column, fn) -> Column:
+    """Bind ``value`` once and use it in ``fn`` (evaluated a single time)."""
+    return F.transform(F.array(value), fn)[0]
+
+
 def edges(geom: Column) -> Column:
-    """All ring edges: ``array<struct<x1, y1, x2, y2>>``."""
-    rings = F.flatten(geom)
-    return F.flatten(F.transform(rings, lambda r: F.transform(
+    """All ring edges, ``array<struct<a, b>>`` with ends ``struct<y, x>`` on the
+    grid; ``a`` is the lower end, or the left one of a level edge.
+
+    An edge that two parts of a geometry share lies inside their union and is
+    left out.
+    """
+    def on_grid(v):
+        return F.struct((F.rint(v["y"] * (GRID / 2)) * 2).alias("y"), (F.rint(v["x"] * (GRID / 2)) * 2).alias("x"))
+
+    rings = F.transform(F.flatten(geom), lambda r: F.transform(r, on_grid))
+    every = F.flatten(F.transform(rings, lambda r: F.transform(
         F.sequence(F.lit(0), F.size(r) - 2),
-        lambda i: F.struct(r[i]["x"].alias("x1"), r[i]["y"].alias("y1"),
-                           r[i + 1]["x"].alias("x2"), r[i + 1]["y"].alias("y2")))))
-
-
-def point_on_edges(px: Column, py: Column, es: Column, tol: float = ON_EDGE_TOLERANCE) -> Column:
-    """True when the point lies within ``tol`` of any edge."""
-    def on(e):
-        dx = e["x2"] - e["x1"]
-        dy = e["y2"] - e["y1"]
-        qx = px - e["x1"]
-        qy = py - e["y1"]
-        len2 = dx * dx + dy * dy
-        t = F.when(len2 > 0, (qx * dx + qy * dy) / len2).otherwise(F.lit(0.0))
-        tc = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
-        ex = qx - tc * dx
-        ey = qy - tc * dy
-        return ex * ex + ey * ey <= F.lit(tol * tol)
-    return F.exists(es, on)
-
-
-def point_crossings(px: Column, py: Column, es: Column) -> Column:
-    """Number of edges crossed by the ray from the point towards +x."""
-    def crosses(e):
-        straddles = (e["y1"] > py) != (e["y2"] > py)
-        xcross = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
-        return F.when(straddles & (px < xcross), F.lit(1)).otherwise(F.lit(0))
-    return F.aggregate(es, F.lit(0), lambda acc, e: acc + crosses(e))
-
-
-def point_strictly_inside(px: Column, py: Column, es: Column) -> Column:
-    """Interior containment: odd crossings and not on any edge."""
-    return ((point_crossings(px, py, es) % 2) == 1) & ~point_on_edges(px, py, es)
-
-
-def point_in_closed(px: Column, py: Column, es: Column) -> Column:
-    """Containment in the closed area: inside or on the boundary."""
-    return ((point_crossings(px, py, es) % 2) == 1) | point_on_edges(px, py, es)
-
-
-def edges_touch_box(es: Column, xmin: Column, xmax: Column, ymin: Column, ymax: Column,
-                    tol: float = ON_EDGE_TOLERANCE) -> Column:
-    """True when any edge meets the closed box (grown by ``tol``)."""
-    def touches(e):
-        ex0 = F.least(e["x1"], e["x2"])
-        ex1 = F.greatest(e["x1"], e["x2"])
-        ey0 = F.least(e["y1"], e["y2"])
-        ey1 = F.greatest(e["y1"], e["y2"])
-        overlap = (ex0 <= xmax + tol) & (ex1 >= xmin - tol) & (ey0 <= ymax + tol) & (ey1 >= ymin - tol)
-        dx = e["x2"] - e["x1"]
-        dy = e["y2"] - e["y1"]
-
-        def side(cx, cy):
-            return dx * (cy - e["y1"]) - dy * (cx - e["x1"])
-        s = [side(xmin - tol, ymin - tol), side(xmax + tol, ymin - tol),
-             side(xmin - tol, ymax + tol), side(xmax + tol, ymax + tol)]
-        all_pos = (s[0] > 0) & (s[1] > 0) & (s[2] > 0) & (s[3] > 0)
-        all_neg = (s[0] < 0) & (s[1] < 0) & (s[2] < 0) & (s[3] < 0)
-        return overlap & ~all_pos & ~all_neg
-    return F.exists(es, touches)
-
-
-def segments_meet(a: Column, b: Column, tol: float = ON_EDGE_TOLERANCE) -> Column:
-    """True when two closed segments share at least one point."""
-    def orient(px, py, qx, qy, rx, ry):
-        return (qx - px) * (ry - py) - (qy - py) * (rx - px)
-
-    def within_box(px, py, e):
-        return ((px >= F.least(e["x1"], e["x2"]) - tol) & (px <= F.greatest(e["x1"], e["x2"]) + tol)
-                & (py >= F.least(e["y1"], e["y2"]) - tol) & (py <= F.greatest(e["y1"], e["y2"]) + tol))
-
-    la = F.sqrt((a["x2"] - a["x1"]) ** 2 + (a["y2"] - a["y1"]) ** 2)
-    lb = F.sqrt((b["x2"] - b["x1"]) ** 2 + (b["y2"] - b["y1"]) ** 2)
-    o1 = orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
-    o2 = orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
-    o3 = orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
-    o4 = orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
-    z1 = F.abs(o1) <= la * tol
-    z2 = F.abs(o2) <= la * tol
-    z3 = F.abs(o3) <= lb * tol
-    z4 = F.abs(o4) <= lb * tol
-    proper = (((o1 > 0) & (o2 < 0)) | ((o1 < 0) & (o2 > 0))) & (((o3 > 0) & (o4 < 0)) | ((o3 < 0) & (o4 > 0)))
-    touching = ((z1 & within_box(b["x1"], b["y1"], a)) | (z2 & within_box(b["x2"], b["y2"], a))
-                | (z3 & within_box(a["x1"], a["y1"], b)) | (z4 & within_box(a["x2"], a["y2"], b)))
-    return proper | touching
-
-
-def part_first_vertices(geom: Column) -> Column:
-    """The first shell vertex of each part."""
-    return F.transform(geom, lambda p: p[0][0])
+        lambda i: F.struct(F.least(r[i], r[i + 1]).alias("a"), F.greatest(r[i], r[i + 1]).alias("b")))))
+    return let(every, lambda es: F.when(F.size(geom) == 1, es).otherwise(
+        F.filter(es, lambda e: F.size(F.filter(es, lambda f: f == e)) % 2 == 1)))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelspark.functions.geometry import let
+
 NUMBER = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
 _PAIR = rf"({NUMBER})\s+({NUMBER})"
 _KEYWORD = r"(?is)^\s*(MULTIPOLYGON|POLYGON)\s*"
@@ -74,11 +76,6 @@ def _result(wkt: Column, keyword: Column, geom: Column) -> Column:
         F.when(st == "ok", geom).alias("geom")))
 
 
-def let(value: Column, fn) -> Column:
-    """Bind ``value`` once and use it in ``fn`` (evaluated a single time)."""
-    return F.transform(F.array(value), fn)[0]
-
-
 def with_parsed_geometry(df, wkt_col: str = "geom_wkt", prefix: str = ""):
     """Add ``<prefix>status``, ``<prefix>geometry_type`` and ``<prefix>geom``."""
     parsed = parse_wkt(F.col(wkt_col))

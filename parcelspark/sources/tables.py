@@ -9,13 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "property_load", "parcels", "assessments", "districts", "inventory", "approved_prices",
-    "applications", "auth_users", "applicant_profiles", "organizations", "service_parties",
-    "property_images", "image_blobs", "api_responses",
-)
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
