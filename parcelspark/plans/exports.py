@@ -21,7 +21,10 @@ from parcelspark.plans.parties import (
 from parcelspark.plans.property_import import (
     PROPERTY_COLUMNS, PROPERTY_HEADERS, PROPERTY_SHEET_NAME, ImportSite, property_import, run_property_import,
 )
-from parcelspark.plans.responses import failed_newest_response, published_inventory_from_responses
+from parcelspark.plans.refreshes import inventory_refresh_log
+from parcelspark.plans.responses import (
+    PUBLISHED_ENDPOINT, failed_newest_response, published_inventory_from_responses, response_rejects,
+)
 from parcelspark.session import export_dir, stored
 from parcelspark.sinks.files import path_exists
 from parcelspark.sinks.xlsx import SheetSpec, export_workbooks
@@ -75,6 +78,28 @@ def write_inventory_from_responses(spark: SparkSession, root: str) -> DataFrame:
                                     f"{target}/refreshed-rejects")
 
 
+def replay_inventory_refreshes(responses: DataFrame, target: str, rejects_path: str,
+                               file_name: str = INVENTORY_FILE_NAME) -> DataFrame:
+    """Replay all stored refreshes of the public inventory and return their log.
+
+    The export is left as the last success defines it, with headers only if that
+    brought no records; every failed response is added to ``rejects_path``.
+    """
+    log = stored(inventory_refresh_log(responses), "refresh-log")
+    refreshes = responses.filter(F.col("endpoint") == PUBLISHED_ENDPOINT)
+    response_rejects(refreshes).select(F.lit(file_name).alias("file_name"), "*", F.current_timestamp().alias("recorded_at")) \
+        .write.mode("append").parquet(rejects_path)
+    if not log.filter(F.col("action") == "written").isEmpty():
+        export_inventory_sheet(published_inventory_from_responses(responses), target, file_name).collect()
+    return log
+
+
+def write_inventory_refresh_log(spark: SparkSession, root: str) -> DataFrame:
+    target = export_dir(spark)
+    return replay_inventory_refreshes(read_table(spark, root, "api_responses"), f"{target}/replayed",
+                                      f"{target}/replayed-rejects")
+
+
 def zip_file_name(postal_code):
     """'inventory-<ZIP>.xlsx'; NULL or empty ZIP gives 'none', and every
     character outside A-Z, a-z, 0-9 and '-' becomes '_'."""

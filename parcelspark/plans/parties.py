@@ -452,3 +452,44 @@ SELECT source, record_id, name, min(name) OVER (PARTITION BY bare) AS group_name
 FROM bare JOIN (SELECT bare, count(DISTINCT name) AS group_names FROM bare GROUP BY bare) USING (bare)
 WHERE group_names >= 2
 """
+
+
+PROPERTY_BUYER_PARTIES_SQL = """
+WITH sold AS (
+  SELECT p.id AS property_id, p.buyer_application_id, a.user_id, o.external_system_id AS org_external_id,
+         CASE WHEN o.name IS NOT NULL THEN 'Organization' WHEN a.organization_id IS NULL THEN 'Person' END AS sheet
+  FROM inventory p LEFT JOIN applications a ON a.id = p.buyer_application_id
+  LEFT JOIN organizations o ON o.id = a.organization_id
+  WHERE p.buyer_application_id IS NOT NULL)
+SELECT DISTINCT property_id, buyer_application_id, sheet,
+       CASE sheet WHEN 'Organization' THEN org_external_id WHEN 'Person' THEN pr.external_system_id END AS external_system_id
+FROM sold LEFT JOIN auth_users u ON u.id = sold.user_id LEFT JOIN applicant_profiles pr ON pr.user_id = u.id
+"""
+
+
+def property_buyer_parties(properties: DataFrame, applications: DataFrame, users: DataFrame,
+                           profiles: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Each sold property with the sheet its buyer was imported on and the buyer's
+    external system id there; a buyer on neither sheet has neither.
+
+    A user with several profiles was imported once for each, so the property can
+    have several rows.
+    """
+    p = properties.filter("buyer_application_id IS NOT NULL").select(F.col("id").alias("property_id"), "buyer_application_id")
+    a = applications.select(F.col("id").alias("buyer_application_id"), "user_id", "organization_id")
+    o = organizations.select(F.col("id").alias("organization_id"), "name", F.col("external_system_id").alias("org_external_id"))
+    sheet = F.when(F.col("name").isNotNull(), "Organization").when(F.col("organization_id").isNull(), "Person")
+    sold = p.join(a, "buyer_application_id", "left").join(o, "organization_id", "left").withColumn("sheet", sheet)
+    accounts = (users.select(F.col("id").alias("user_id")).join(profiles, "user_id")
+                .select("user_id", F.col("external_system_id").alias("user_external_id")).distinct())
+    # Only persons need their account: organizations, one of which holds many applications, skip that join.
+    person = F.col("sheet").eqNullSafe("Person")
+    persons = sold.filter(person).join(accounts, "user_id", "left").withColumn("external_system_id", F.col("user_external_id"))
+    others = sold.filter(~person).withColumn("external_system_id", F.when(F.col("sheet") == "Organization", F.col("org_external_id")))
+    columns = ("property_id", "buyer_application_id", "sheet", "external_system_id")
+    return persons.select(*columns).unionByName(others.select(*columns))
+
+
+def run_property_buyer_parties(spark: SparkSession, root: str) -> DataFrame:
+    return property_buyer_parties(*(read_table(spark, root, t) for t in
+                                    ("inventory", "applications", "auth_users", "applicant_profiles", "organizations")))

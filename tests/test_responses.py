@@ -173,3 +173,16 @@ def test_large_bodies_keep_their_rows():
     record = b'{"id":1,"text":"' + b"x" * 1_000_000 + b'"}'
     ok, success, rows = read_envelope(b'{"success":true,"rows":[' + b",".join([record] * 140) + b"]}")
     assert ok and success and len(rows) == 140
+
+
+def test_long_numbers_and_deep_nesting_keep_their_rows(spark):
+    """Made-up bodies that Python's and Spark's JSON readers refuse by default."""
+    deep = b"[" * 50_000 + b"]" * 50_000
+    body = (b'{"success":true,"rows":[{"id":1,"parcelNumber":' + b"9" * 5000 + b'},{"id":2,"neighborhood":' + deep
+            + b'},{"id":3,"askingPrice":1.' + b"0" * 2000 + b'},' + deep + b'],"more":' + deep + b"}")
+    df = spark.createDataFrame([(1, "property/summary", 200, bytearray(body)), (2, "property/summary", 200, bytearray(body[:-2]))],
+                               "response_id long, endpoint string, status_code int, body binary")
+    assert [(r.outcome, r.row_count) for r in rp.decode_responses(df).orderBy("response_id").collect()] == [("json", 4), ("bytes", None)]
+    rows = rp.response_rows(df).orderBy("position").collect()
+    assert [r.id for r in rows] == [1, 2, 3, None]
+    assert rows[0].parcelNumber == "9" * 5000 and rows[1].neighborhood == deep.decode() and rows[2].askingPrice == 1
