@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelspark.llm.common import prepare_workers, read_documents
-from parcelspark.llm.text_hashes import word_hashes
+from parcelspark.llm.text_hashes import END, token_streams
 from parcelspark.session import stored
 
 #: Words of at least this share of the tokens are known to every worker: 2 ** 21 at most.
@@ -36,32 +36,10 @@ CLASSES = 64
 ROUNDS = 10
 #: Weight of the classes' own frequencies in the transitions from one class.
 PRIOR = 20.0
-#: Bytes of text that are split into words at a time.
-PIECE_BYTES = 2 ** 24
-END = np.uint64(0)
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows (.., text) in parts of bounded size, with the hashes of all their tokens; ``END`` closes each text."""
-    for batch in batches:
-        texts = batch.column(batch.num_columns - 1).cast(pa.large_binary())
-        sizes = np.cumsum([len(t) if (t := x.as_py()) else 0 for x in texts])
-        cuts = np.unique(np.searchsorted(sizes, np.arange(PIECE_BYTES, sizes[-1] + PIECE_BYTES, PIECE_BYTES), "right")) if len(sizes) else []
-        start = 0
-        for stop in [*cuts, len(sizes)]:
-            if stop > start:
-                data = [(x.as_py() or b"").lower() for x in texts[start:stop]]
-                mark = b"\0"
-                while any(mark in text for text in data):
-                    mark += b"\0"
-                tokens = word_hashes((b" " + mark + b" ").join([*data, b""]))
-                tokens[tokens == word_hashes(mark)[0]] = END
-                yield batch.slice(start, stop - start), tokens
-                start = stop
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, tokens in _pieces(batches):
+    for _, tokens in token_streams(batches, bytes.lower):
         words, n = np.unique(tokens, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -79,7 +57,7 @@ def word_pairs(texts: DataFrame, clustered: np.ndarray) -> DataFrame:
 
     def count(batches):
         words = shared.value
-        for _, tokens in _pieces(batches):
+        for _, tokens in token_streams(batches, bytes.lower):
             at = _find(words, np.concatenate([[END], tokens]).astype(np.uint64))
             pairs, n = np.unique(at[:-1] * (len(words) + 1) + at[1:], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((pairs // (len(words) + 1)).astype(np.int32)),
@@ -194,7 +172,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def measure(batches):
         words, logs, kind, share, step = model.value
         row = TaskContext.get().partitionId() << 33
-        for part, tokens in _pieces(batches):
+        for part, tokens in token_streams(batches, bytes.lower):
             at = _find(words, tokens)
             ends = np.flatnonzero(tokens == END)
             starts = np.concatenate([[0], ends[:-1] + 1])

@@ -6,13 +6,18 @@ alone, so they agree between workers and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
 _BLOCK = 2 ** 20
+#: Stands for the end of a text among its words' hashes.
+END = np.uint64(0)
+#: Bytes of text that are split into words at a time.
+PIECE_BYTES = 2 ** 24
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,3 +88,27 @@ def sequence_hashes(items: np.ndarray, length: int) -> np.ndarray:
     sums = np.zeros(len(items) + 1, np.uint64)
     np.cumsum(items * _powers(_FACTOR, len(items)), out=sums[1:])
     return mix((sums[length:] - sums[:n]) * _powers(_INVERSE, n))
+
+
+def token_streams(batches: Iterator[pa.RecordBatch], clean: Callable[[bytes], bytes]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows in parts of about ``PIECE_BYTES`` of text, with the hashes of all their words.
+
+    The text is the last column; ``clean`` changes it before it is split.  ``END``
+    closes the words of each text, also of an empty or missing one.
+    """
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1).cast(pa.large_binary())
+        start = 0
+        while start < len(texts):
+            data, size, stop = [], 0, start
+            while stop < len(texts) and size < PIECE_BYTES:
+                data.append(clean(texts[stop].as_py() or b""))
+                size += len(data[-1])
+                stop += 1
+            mark = b"\0"
+            while any(mark in text for text in data):
+                mark += b"\0"
+            tokens = word_hashes((b" " + mark + b" ").join([*data, b""]))
+            tokens[tokens == word_hashes(mark)[0]] = END
+            yield batch.slice(start, stop - start), tokens
+            start = stop
