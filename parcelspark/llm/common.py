@@ -27,6 +27,11 @@ def prepare_workers(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, so that none can clash with an operator's own."""
+    return F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in df.columns))
+
+
 def text_key(text: str | Column = "text") -> Column:
     """A 64-bit key that, next to the id, names a row's text."""
     return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))

@@ -13,17 +13,20 @@ fully repeated rows one stays).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from parcelspark.llm.common import prepare_workers, read_documents
+from parcelspark.llm.common import prepare_workers, read_documents, whole_row
 from parcelspark.operators.skew import join_group_totals
-from parcelspark.session import stored
+from parcelspark.session import new_work_path, stored
 
-#: The filter has 16 slots a row, within these bounds (32 MB at most).  Beyond
-#: the upper bound more unrepeated rows are shuffled; the result is the same.
+#: A filter has 16 slots a row, within these bounds (32 MB at most).  More rows than
+#: one filter serves are split into ranges of their hashes, each with its own filter.
 MIN_SLOTS, MAX_SLOTS, SLOTS_PER_ROW = 2 ** 16, 2 ** 28, 16
 HASHES = 3
 _BITMAP_BITS = 32_768
@@ -46,6 +49,21 @@ def _slots(key: Column, slots: int) -> list[Column]:
     return [(first + step * i) % slots for i in range(HASHES)]
 
 
+def hash_ranges(spark: SparkSession, rows: DataFrame) -> list[DataFrame]:
+    """Stored ``rows`` in parts of similar keys that one filter serves each.
+
+    Usually that is one part.  Otherwise each task files its rows by range, which
+    moves none of them, and every part reads only its own.
+    """
+    parts = -(-rows.count() * SLOTS_PER_ROW // MAX_SLOTS)
+    if parts <= 1:
+        return [rows]
+    path = new_work_path(spark, "hash-ranges")
+    rows.withColumn("hash_range", F.pmod(F.shiftright("key", 32), F.lit(parts)).cast("int")).write.partitionBy("hash_range").parquet(path)
+    filed = spark.read.schema(T.StructType([*rows.schema, T.StructField("hash_range", T.IntegerType())])).parquet(path)
+    return [filed.filter(F.col("hash_range") == part).drop("hash_range") for part in range(parts)]
+
+
 def repeated_slots(keys: DataFrame, key: str) -> np.ndarray:
     """First pass: the filter's bits, set where two or more rows hit a slot."""
     slots = MIN_SLOTS
@@ -90,8 +108,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         docs.select(F.col(id_col).alias("doc_id"), normalized_text(text_col).alias("_text"))
         .select("doc_id", F.unhex(F.sha2("_text", 256)).alias("sha"), F.xxhash64("_text").alias("key")),
         "text-digests")
-    repeated = possibly_repeated(spark, repeated_slots(digests, "key"), F.col("key"))
-    tested = digests.withColumn("repeated", repeated)
+    tested = reduce(DataFrame.unionByName, (part.withColumn("repeated", possibly_repeated(spark, repeated_slots(part, "key"), F.col("key")))
+                                            for part in hash_ranges(spark, digests)))
     single = tested.filter(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha",
         F.lit(True).alias("kept"))
@@ -112,16 +130,20 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    key = F.xxhash64(normalized_text(text_col))
-    keys = stored(docs.select(key.alias("key")), "text-keys")
-    repeated = possibly_repeated(spark, repeated_slots(keys, "key"), F.col("_key"))
-    tested = docs.withColumn("_key", key).withColumn("_repeated", repeated)
-    order = F.struct(F.col(id_col).isNull(), F.col(id_col))
-    survivors = (tested.filter("_repeated")
-                 .groupBy(F.sha2(normalized_text(text_col), 256).alias("_sha"))
-                 .agg(F.min_by(F.struct(*docs.columns), order).alias("_row"))
-                 .select("_row.*"))
-    return tested.filter(~F.col("_repeated")).select(*docs.columns).unionByName(survivors)
+    rows = docs.select(whole_row(docs).alias("row"), F.xxhash64(normalized_text(text_col)).alias("key"))
+    keys = stored(rows.select("key"), "text-keys")
+    if keys.count() * SLOTS_PER_ROW <= MAX_SLOTS:
+        parts = [(rows, keys)]
+    else:
+        parts = [(part, part) for part in hash_ranges(spark, rows)]
+    order = F.struct(F.col(f"row.{id_col}").isNull(), F.col(f"row.{id_col}"))
+    kept = []
+    for part, own_keys in parts:
+        tested = part.withColumn("repeated", possibly_repeated(spark, repeated_slots(own_keys, "key"), F.col("key")))
+        kept.append(tested.filter(~F.col("repeated")).select("row.*"))
+        kept.append(tested.filter("repeated").groupBy(F.sha2(normalized_text(f"row.{text_col}"), 256).alias("sha"))
+                    .agg(F.min_by("row", order).alias("row")).select("row.*"))
+    return reduce(DataFrame.unionByName, kept)
 
 
 def run_exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm.common import list_array, prepare_workers, read_documents, row_key
+from parcelspark.llm.common import list_array, prepare_workers, read_documents, row_key, whole_row
 from parcelspark.llm.text_hashes import mix, sequence_hashes, word_hashes
 from parcelspark.operators.components import smallest_reachable
 from parcelspark.operators.skew import join_group_totals
@@ -194,8 +194,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that repeat both an id and its text stay together.
     """
-    gone = _grouped(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("key").alias("_gone")).distinct()
-    return docs.join(gone, row_key(id_col, text_col) == F.col("_gone"), "left_anti")
+    gone = _grouped(docs, id_col, text_col).filter(~F.col("kept")).select("key").distinct()
+    return docs.select(whole_row(docs).alias("row"), row_key(id_col, text_col).alias("key")).join(gone, "key", "left_anti").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

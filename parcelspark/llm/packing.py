@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelspark.llm.common import prepare_workers, read_documents, tokenizer_path
+from parcelspark.llm.common import list_array, prepare_workers, read_documents, tokenizer_path
 from parcelspark.llm.piece_cache import PieceCache
 from parcelspark.session import stored
 
@@ -95,7 +95,7 @@ def _encoder(key: int, shared) -> WordEncoder:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str,
-                     capacity: int) -> DataFrame:
+                     capacity: int, with_ids: bool = False) -> DataFrame:
     """The pieces of every document, numbered within their block and length.
 
     The tokenizer must drop blanks and never join text across them; every word
@@ -115,6 +115,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col
         block, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows: list[tuple] = []
+            parts: list[np.ndarray] = []
             for doc, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
@@ -122,15 +123,18 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col
                     length = len(part) // 4
                     rows.append((doc, piece, start // 4, length, zlib.crc32(part), seen[length]))
                     seen[length] += 1
+                    if with_ids:
+                        parts.append(np.frombuffer(part, "<i4"))
             doc, piece, start, length, crc, rank = zip(*rows) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(doc, pa.int64())), pa.array(piece, pa.int32()),
                  *(pa.array(x, pa.int64()) for x in (start, length, crc, rank)),
-                 pa.array([block] * len(rows), pa.int32())],
-                ["id", "piece", "start", "length", "ids_crc32", "rank", "block"])
+                 pa.array([block] * len(rows), pa.int32()), *([list_array(parts, pa.int32())] if with_ids else [])],
+                ["id", "piece", "start", "length", "ids_crc32", "rank", "block", *(["ids"] if with_ids else [])])
 
     return stored(docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
-        cut, f"id {id_type}, piece int, start long, length long, ids_crc32 long, rank long, block int"), "pieces")
+        cut, f"id {id_type}, piece int, start long, length long, ids_crc32 long, rank long, block int"
+        + ", ids array<int>" * with_ids), "pieces")
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -168,14 +172,17 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+                   capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Place every piece of every document: sequence_id and offset.
 
+    ``with_ids`` adds the piece's token ids, from which :func:`training_sequences`
+    makes whole sequences.
+
     A missing or empty text is one piece holding the end token alone.  Repeated
     rows are packed each on their own; other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
-    pieces = tokenized_pieces(docs, tokenizer_file, id_col, text_col, capacity)
+    pieces = tokenized_pieces(docs, tokenizer_file, id_col, text_col, capacity, with_ids)
     blocks = stored(pieces.groupBy("length", "block").count(), "piece-counts")
     counts = {r["length"]: r["n"] for r in blocks.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = spark.sparkContext.broadcast(best_fit_plan(counts, capacity))
@@ -191,7 +198,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     firsts = blocks.select("length", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
     return (pieces.join(firsts, ["length", "block"])
             .withColumn("slot", slot("length", F.col("rank") + F.col("first")))
-            .select(F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "slot.*"))
+            .select(F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "slot.*", *(["ids"] if with_ids else [])))
+
+
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """(sequence_id, ids): the token ids of every sequence, from pieces packed ``with_ids``."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
 
 
 def run_packing(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,8 @@ class PieceCache(dict):
         self.encode, self.known, self.limit, self.fold_case = encode, known or {}, limit, fold_case
 
     def __missing__(self, piece: str):
-        if len(piece) > 1 and piece[-1] in ".," and piece[-2].isalpha() and piece[-2] < _LATIN_END:
+        # In lower case a letter can end in a mark, which tokenizers join to the sign after it.
+        if len(piece) > 1 and piece[-1] in ".," and piece[-2] < _LATIN_END and piece[-2].lower().isalpha():
             result = self[piece[:-1]] + self[piece[-1]]
         elif self.fold_case and "<|" not in piece and max(piece, default="") < _LATIN_END and piece != piece.lower():
             result = self[piece.lower()]

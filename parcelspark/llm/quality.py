@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm.common import prepare_workers, read_documents
+from parcelspark.llm.common import prepare_workers, read_documents, whole_row
 from parcelspark.llm.text_hashes import word_hashes
 from parcelspark.session import stored
 from parcelspark.sources.tables import read_table
@@ -158,14 +158,14 @@ def with_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     Without labels of both kinds every document has the same evidence.
     Existing columns named quality, evidence or site_quality are replaced.
     """
+    others = docs.drop("quality", "evidence", "site_quality")
     evidence = document_evidence(docs.sparkSession, train(docs, labels, id_col, text_col), F.col(text_col))
     host, path = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (host_col, path_col))
-    sites = site_posteriors(docs.select(host.alias("host"), path.alias("path"), evidence.alias("p"))).select(
-        F.col("host").alias("_site_host"), F.col("path").alias("_site_path"), F.col("site").alias("site_quality"), F.col("mean").alias("_site_mean"))
-    rows = docs.drop("quality", "evidence", "site_quality").withColumn("evidence", evidence)
-    joined = rows.join(sites, (host == F.col("_site_host")) & (path == F.col("_site_path")), "left")
-    odds = _logit(F.col("evidence")) + _logit(F.col("site_quality")) - _logit(F.col("_site_mean"))
-    return joined.withColumn("quality", 1 / (1 + F.exp(-odds))).drop("_site_host", "_site_path", "_site_mean")
+    sites = site_posteriors(docs.select(host.alias("host"), path.alias("path"), evidence.alias("p")))
+    rows = docs.select(whole_row(others).alias("row"), host.alias("host"), path.alias("path"), evidence.alias("evidence"))
+    odds = _logit(F.col("evidence")) + _logit(F.col("site")) - _logit(F.col("mean"))
+    return rows.join(sites, ["host", "path"], "left").select(
+        "row.*", "evidence", F.col("site").alias("site_quality"), (1 / (1 + F.exp(-odds))).alias("quality"))
 
 
 def run_quality(spark: SparkSession, root: str) -> DataFrame:

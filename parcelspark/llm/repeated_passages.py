@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm.common import list_array, prepare_workers, read_documents, row_key
+from parcelspark.llm.common import list_array, prepare_workers, read_documents, row_key, whole_row
 from parcelspark.llm.text_hashes import sequence_hashes, word_hashes
 from parcelspark.operators.skew import join_group_totals
 from parcelspark.session import stored
@@ -75,14 +75,13 @@ def _windows(words: np.ndarray, first: int, length: int, reach: int, survivors:
 
 
 def _kept(text: bytes, starts: np.ndarray, window: int) -> tuple[int, bytes]:
-    """Words removed, and the SHA-256 of the others joined by one space."""
+    """Words removed, and the others joined by one space."""
     words = text.split()
     edge = np.zeros(len(words) + 1, np.int64)
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + window, -1)
     covered = np.cumsum(edge[:-1]) > 0
-    kept = b" ".join(w for w, gone in zip(words, covered.tolist()) if not gone)
-    return int(covered.sum()), hashlib.sha256(kept).digest()
+    return int(covered.sum()), b" ".join(w for w, gone in zip(words, covered.tolist()) if not gone)
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
@@ -92,13 +91,9 @@ def _repeated(windows: DataFrame) -> DataFrame:
     return join_group_totals(single, "hash", {}, min_rows=2).groupBy("key").agg(F.collect_set("start").alias("starts"))
 
 
-def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
-                              text_col: str = "text") -> DataFrame:
-    """Words, removed words and a digest of what is kept, for every document.
-
-    A missing text has no words.  Fully repeated rows count as two places, so
-    their long passages are removed from both.
-    """
+def _search(docs: DataFrame, window: int, id_col: str, text_col: str, with_text: bool) -> tuple[DataFrame, DataFrame]:
+    """(id, key, n_words, sha) of every row, and (key, n_removed, kept) of those with repeated
+    passages, where ``kept`` is the cleaned text or its digest."""
     prepare_workers(docs.sparkSession)
     lengths = levels(window)
     reach = (lengths[1] if len(lengths) > 1 else lengths[0]) - lengths[0] + 1
@@ -140,8 +135,9 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_co
             kept = [_kept(text.as_py().encode(), starts.values.to_numpy(), window)
                     for text, starts in zip(batch.column(1), batch.column(2))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([k[0] for k in kept], pa.int64()), pa.array([k[1] for k in kept], pa.binary())],
-                ["key", "n_removed", "kept_sha"])
+                [batch.column(0), pa.array([k[0] for k in kept], pa.int64()),
+                 pa.array([k[1].decode() if with_text else hashlib.sha256(k[1]).digest() for k in kept], pa.string() if with_text else pa.binary())],
+                ["key", "n_removed", "kept"])
 
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"),
                         F.coalesce(text_col, F.lit("")).alias("text"))
@@ -154,10 +150,33 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_co
             "key long, text string, starts array<int>, hashes array<long>").filter("size(starts) > 0"), "windows")
         texts, survivors = windows.select("key", "text"), _repeated(windows)
     removed = (texts.join(survivors, "key").select("key", "text", "starts")
-               .mapInArrow(remove, "key long, n_removed long, kept_sha binary").dropDuplicates(["key"]))
-    return (scanned.select("id", "key", "n_words", "sha").join(removed, "key", "left")
+               .mapInArrow(remove, f"key long, n_removed long, kept {'string' if with_text else 'binary'}").dropDuplicates(["key"]))
+    return scanned.select("id", "key", "n_words", "sha"), removed
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
+                             text_col: str = "text") -> DataFrame:
+    """All rows and columns, with repeated passages cut from the texts.
+
+    In a text that loses words the others are joined by one space; all other texts
+    stay as they are.
+    """
+    _, removed = _search(docs, window, id_col, text_col, True)
+    rows = docs.select(whole_row(docs).alias("row"), row_key(id_col, text_col).alias("key")).join(removed, "key", "left")
+    return rows.select(F.col("row").withField(f"`{text_col}`", F.coalesce("kept", F.col("row")[text_col])).alias("row")).select("row.*")
+
+
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
+                              text_col: str = "text") -> DataFrame:
+    """Words, removed words and a digest of what is kept, for every document.
+
+    A missing text has no words.  Fully repeated rows count as two places, so
+    their long passages are removed from both.
+    """
+    scanned, removed = _search(docs, window, id_col, text_col, False)
+    return (scanned.join(removed, "key", "left")
             .select(F.col("id").alias(id_col), "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-                    F.lower(F.hex(F.coalesce("kept_sha", "sha"))).alias("kept_sha256")))
+                    F.lower(F.hex(F.coalesce("kept", "sha"))).alias("kept_sha256")))
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

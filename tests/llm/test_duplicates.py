@@ -49,6 +49,29 @@ def test_one_of_each_group_of_equal_texts_stays(spark):
     assert kept[0].asDict().keys() == {"doc_id", "text", "_key", "kept"}
 
 
+def test_many_rows_are_split_by_hash(spark, monkeypatch):
+    """The same results with filters for 64 rows each."""
+    docs = spark.createDataFrame(made_up_rows(), SCHEMA)
+    one = exact_duplicates.exact_copies(docs).collect(), exact_duplicates.drop_exact_copies(docs).collect()
+    monkeypatch.setattr(exact_duplicates, "MAX_SLOTS", 1024)
+    monkeypatch.setattr(exact_duplicates, "MIN_SLOTS", 1024)
+    assert len(exact_duplicates.hash_ranges(spark, docs.selectExpr("xxhash64(text) AS key"))) > 1
+    many = exact_duplicates.exact_copies(docs).collect(), exact_duplicates.drop_exact_copies(docs).collect()
+    for a, b in zip(one, many):
+        assert sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_columns_with_clashing_names_stay(spark):
+    """Made-up columns named like the operators' own."""
+    names = ["_key", "_repeated", "_gone", "row", "key", "repeated", "sha", "quality", "site", "host", "kept"]
+    docs = spark.createDataFrame([(i, t, *(f"{n}{i}" for n in names)) for i, t, *_ in made_up_rows()[:30]],
+                                 ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    for drop in (exact_duplicates.drop_exact_copies, near_duplicates.drop_near_duplicates,
+                 lambda d: repeated_passages.remove_repeated_passages(d, 5)):
+        rows = drop(docs).collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+
+
 def exact_components(rows):
     sets = {}
     for doc_id, text in rows:
@@ -108,6 +131,12 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert sorted(map(tuple, found.collect()), key=str) == without_passages(rows, window)
 
 
+def test_texts_without_repeated_passages(spark):
+    rows = [(1, "a b c d e f  g"), (2, "x b c d e f y"), (3, "a  b"), (4, None)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    assert sorted(map(tuple, found)) == [(1, "a g"), (2, "x y"), (3, "a  b"), (4, None)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates.exact_copies(docs).count() == 0

@@ -88,6 +88,14 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"}
 
 
+def test_letters_beyond_the_first_plane(spark):
+    """Made-up texts: two emoji, and two letters whose last 16 bits are no letters."""
+    training = spark.createDataFrame([(1, "the cat and the dog " * 9, "en")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "\U0001F923 \U0001F914"), (2, "\U0002000B\U0002000C"), (3, "\U00020020")], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(docs, training).collect()}
+    assert found == {1: "und", 2: "en", 3: "en"}
+
+
 def test_language_models_keep_rare_runs(spark):
     # Made-up texts of random letters: two languages that differ only in runs they hold once.
     random.seed(4)
@@ -140,3 +148,13 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
         assert docs.columns == columns and 0 < docs.count() <= before.count(), name
     packed = corpus_pipeline.run(spark, root)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_stages_keep_odd_rows(spark):
+    """Made-up rows: missing values, repeated rows, and columns with names that the stages use."""
+    docs = spark.createDataFrame([(1, None, None, None, "x"), (2, "", "s", "en", "y"), (2, "", "s", "en", "y"), (None, "good words here", "s", None, "z"),
+                                  (5, "a b@c.de " * 3, "s", "en", None)], "doc_id long, text string, source string, lang string, quality string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf_dir("sf0.001"))
+        assert kept.columns == docs.columns and {r["quality"] for r in kept.collect()} <= {"x", "y", "z", None}, name
+        assert stage(spark, docs.limit(0), sf_dir("sf0.001")).count() == 0, name
