@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.llm import exact_duplicates, near_duplicates, packing, personal_data, quality
-from parcelspark.llm.common import read_documents, tokenizer_path
+from parcelspark.llm.common import read_documents, tokenizer_path, whole_row
 from parcelspark.session import stored
 from parcelspark.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    rated = quality.with_quality(docs, read_table(spark, sf_dir, "labels"))
-    return rated.filter(F.col("quality") >= quality.THRESHOLD).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", "lang", whole_row(docs).alias("row"))
+    rated = quality.with_quality(rows, read_table(spark, sf_dir, "labels"))
+    return rated.filter(F.col("quality") >= quality.THRESHOLD).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,14 +35,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind; a column ``n_chars`` follows the new length."""
     hidden = docs.withColumn("text", personal_data.redact(F.col("text")))
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens into training sequences."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Place the documents' tokens into training sequences; ``packing.training_sequences`` joins them up."""
+    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
