@@ -50,11 +50,11 @@ def test_one_of_each_group_of_equal_texts_stays(spark):
 
 
 def test_many_rows_are_split_by_hash(spark, monkeypatch):
-    """The same results with filters for 64 rows each."""
+    """The same results with filters for 16 rows each."""
     docs = spark.createDataFrame(made_up_rows(), SCHEMA)
     one = exact_duplicates.exact_copies(docs).collect(), exact_duplicates.drop_exact_copies(docs).collect()
-    monkeypatch.setattr(exact_duplicates, "MAX_SLOTS", 1024)
-    monkeypatch.setattr(exact_duplicates, "MIN_SLOTS", 1024)
+    monkeypatch.setattr(exact_duplicates, "MAX_SLOTS", exact_duplicates.MIN_SLOTS)
+    monkeypatch.setattr(exact_duplicates, "SLOTS_PER_ROW", exact_duplicates.MIN_SLOTS // 16)
     assert len(exact_duplicates.hash_ranges(spark, docs.selectExpr("xxhash64(text) AS key"))) > 1
     many = exact_duplicates.exact_copies(docs).collect(), exact_duplicates.drop_exact_copies(docs).collect()
     for a, b in zip(one, many):
