@@ -103,6 +103,29 @@ def with_area_and_centroid(df, geom_col: str = "geom", area_col: str = "area",
             .drop(m))
 
 
+def narrowest_sides(geom: str) -> Column:
+    """``struct<width, length>`` of the narrowest strip that holds the geometry in
+    column ``geom``: its width, and the extent along it.
+
+    One border of that strip runs along an edge of the convex hull.  The hull's lower
+    and upper chains take the points from left to right; each new point removes the
+    chain's last points as long as they would dent it.
+    """
+    points = (f"array_distinct(transform(flatten(flatten({geom})), v -> named_struct("
+              f"'x', v.x - {geom}[0][0][0].x, 'y', v.y - {geom}[0][0][0].y)))")
+
+    def chain(sign):
+        keep = (f"coalesce(array_max(filter(sequence(0, size(s) - 1), i -> i > 0 AND {sign} * ((s[i].x - s[i - 1].x) * (p.y - s[i - 1].y)"
+                " - (s[i].y - s[i - 1].y) * (p.x - s[i - 1].x)) > 0)), 0) + 1")
+        return (f"aggregate(slice(ps, 2, size(ps)), slice(ps, 1, 1), (s, p) -> concat(slice(s, 1, {keep}), array(p)),"
+                " s -> transform(sequence(0, greatest(size(s) - 2, 0)), i -> named_struct('a', s[i], 'b', s[least(i + 1, size(s) - 1)])))")
+    strip = ("transform(array(sqrt(pow(e.b.x - e.a.x, 2) + pow(e.b.y - e.a.y, 2))), d -> named_struct("
+             "'width', coalesce(array_max(transform(ps, p -> abs((e.b.x - e.a.x) * (p.y - e.a.y) - (e.b.y - e.a.y) * (p.x - e.a.x)))) / nullif(d, 0), 0D),"
+             " 'length', coalesce((array_max(transform(ps, p -> (e.b.x - e.a.x) * p.x + (e.b.y - e.a.y) * p.y))"
+             " - array_min(transform(ps, p -> (e.b.x - e.a.x) * p.x + (e.b.y - e.a.y) * p.y))) / nullif(d, 0), 0D)))[0]")
+    return F.expr(f"transform(array(array_sort({points})), ps -> array_min(transform(concat({chain(1)}, {chain(-1)}), e -> {strip})))[0]")
+
+
 def let(value: Column, fn) -> Column:
     """Bind ``value`` once and use it in ``fn`` (evaluated a single time)."""
     return F.transform(F.array(value), fn)[0]

@@ -115,11 +115,11 @@ def inventory_export_by_zip(inventory: DataFrame, target: str) -> DataFrame:
                                        *[F.col(src).alias(dst) for dst, src in INVENTORY_SHEET_FIELDS])
     written = export_workbooks(rows, target, [INVENTORY_SHEET], file_col="file_name",
                                order_by=["street_address", "id"])
-    # A ZIP code with more rows than a sheet holds has several files, one manifest row each.
-    written = written.select(F.regexp_replace("file_name", r"\.part\d+\.xlsx$", ".xlsx").alias("_first"),
-                             "file_name", "rows")
-    zips = rows.select("postalCode", F.col("file_name").alias("_first")).distinct()
-    return zips.join(written, "_first").select("postalCode", "file_name", "rows")
+    # A ZIP code with more rows than a sheet holds has several files; the first names them all.
+    written = written.groupBy(F.regexp_replace("file_name", r"\.part\d+\.xlsx$", ".xlsx").alias("file_name")).agg(
+        F.sum("rows").alias("rows"))
+    zips = rows.select("postalCode", "file_name").distinct()
+    return zips.join(written, "file_name").select("postalCode", "file_name", "rows")
 
 
 def run_inventory_export_by_zip(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.functions.geometry import envelope, with_area_and_centroid
+from parcelspark.functions.geometry import envelope, narrowest_sides, with_area_and_centroid
 from parcelspark.functions.projection import reproject, transform_point
 from parcelspark.functions.wkt import to_wkt, with_parsed_geometry
 from parcelspark.session import cut_lineage, new_work_path, spread_for_cpu
@@ -90,6 +90,19 @@ def run_lot_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return lot_dimensions(read_table(spark, root, "parcels"))
 
 
+def true_lot_sides(parcels: DataFrame) -> DataFrame:
+    """Each lot's own width and length in feet, whichever way it is turned: the sides
+    of the narrowest strip that holds its outline."""
+    sides = narrowest_sides("geom")
+    df = parsed_parcels(parcels).withColumn("sides", F.when(F.col("geom").isNotNull(), sides))
+    return df.select("parcel_c", "geom_wkt", F.col("sides.width").alias("width_ft"),
+                     F.greatest("sides.width", "sides.length").alias("length_ft"))
+
+
+def run_true_lot_sides(spark: SparkSession, root: str) -> DataFrame:
+    return true_lot_sides(read_table(spark, root, "parcels"))
+
+
 def parcels_with_centroids(parcels: DataFrame) -> DataFrame:
     """Parsed parcels plus area, centroid_x and centroid_y (state plane)."""
     return with_area_and_centroid(parsed_parcels(parcels), "geom", "area", "centroid_x", "centroid_y")

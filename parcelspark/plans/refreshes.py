@@ -3,11 +3,12 @@ from the stored responses, and what changed from one successful refresh to the n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.geometry import let
 from parcelspark.operators.ordered import carry_forward
+from parcelspark.operators.search import with_global_position
 from parcelspark.plans.responses import PROPERTY_RECORD_FIELDS, PUBLISHED_ENDPOINT
 from parcelspark.session import stored
 from parcelspark.sources.responses import decode_responses, delivers_records, successful_responses
@@ -66,5 +67,31 @@ def published_inventory_changes(responses: DataFrame) -> DataFrame:
         F.col("old.currentStatus").alias("old_status"), F.col("new.currentStatus").alias("new_status"))
 
 
+def listing_periods(responses: DataFrame) -> DataFrame:
+    """Every unbroken period in which successive snapshots list a property.
+
+    Snapshots are numbered in order; as long as a property stays listed, the number
+    less the property's own count of snapshots does not change.
+    """
+    kept = stored(snapshots(responses), "snapshots")
+    numbers = stored(with_global_position(kept.select(*ORDER), [F.col(c) for c in ORDER], "number"), "snapshot-numbers")
+    items = (kept.select("response_id", F.explode("items").alias("item")).filter("item.id IS NOT NULL")
+             .groupBy("response_id", F.col("item.id").alias("property_id")).agg(F.min("item").alias("item"))
+             .join(numbers, "response_id"))
+    own = Window.partitionBy("property_id").orderBy("number")
+    periods = (items.withColumn("period", F.col("number") - F.row_number().over(own)).groupBy("property_id", "period").agg(
+        F.min(F.struct("number", "response_id", "requested_at")).alias("first"), F.max("number").alias("last"),
+        F.count(F.lit(1)).alias("snapshots"), F.min_by("item.askingPrice", "number").alias("first_price"),
+        F.max_by("item.askingPrice", "number").alias("last_price")))
+    after = numbers.select((F.col("number") - 1).alias("last"), F.col("requested_at").alias("unlisted_at"))
+    return periods.join(after, "last", "left").select(
+        "property_id", F.col("first.response_id").alias("first_response_id"), F.col("first.requested_at").alias("listed_at"),
+        "unlisted_at", "snapshots", "first_price", "last_price")
+
+
+def run_listing_periods(spark: SparkSession, root: str) -> DataFrame:
+    return listing_periods(read_table(spark, root, "api_responses"))
+
+
 def run_published_inventory_changes(spark: SparkSession, root: str) -> DataFrame:
     return published_inventory_changes(read_table(spark, root, "api_responses"))

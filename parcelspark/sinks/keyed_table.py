@@ -1,9 +1,8 @@
-"""A standing table kept current by merging batches of rows into it by key.
+"""A standing Parquet table kept current by merging batches of rows into it by key.
 
-Rows lie in folders by a hash of their key.  A merge writes anew only the
-buckets its keys fall in, under the next ``version=`` folder; readers take the
-newest finished version of each bucket.  Earlier versions are left to the
-table's owner, so running readers are never disturbed.
+The table is partitioned by a hash of the key.  A merge reads the partitions that
+its keys fall in, stores the merged rows, and lets Spark replace just these
+partitions (dynamic partition overwrite) once all of them are written.
 """
 
 from __future__ import annotations
@@ -12,9 +11,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from parcelspark.session import stored
-from parcelspark.sinks.files import child_folders, path_exists
+from parcelspark.sinks.files import path_exists
 
 BUCKETS = 64
 
@@ -34,33 +34,26 @@ def replace_by_key(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return merge
 
 
-def _bucket_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """The newest finished folder of each bucket."""
-    newest = {}
-    for version in child_folders(spark, path, "version="):
-        if path_exists(spark, f"{version}/_SUCCESS"):
-            newest |= {int(b.rsplit("=", 1)[1]): b for b in child_folders(spark, version, "bucket=")}
-    return newest
+def _partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table's current rows with their ``bucket``; none if nothing was merged yet."""
+    full = StructType([*spark.createDataFrame([], schema).schema, StructField("bucket", IntegerType())])
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
 
 
-def read_keyed_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table's current rows; none if nothing was merged yet."""
-    folders = list(_bucket_folders(spark, path).values())
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def read_keyed_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table's current rows."""
+    return _partitioned(spark, path, schema).drop("bucket")
 
 
 def merge_into_table(incoming: DataFrame, path: str, key: str,
                      merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Merge ``incoming`` into the table at ``path``; ``merge`` combines the
-    standing and the incoming rows of the buckets concerned."""
+    standing and the incoming rows of the partitions concerned."""
     spark, schema = incoming.sparkSession, incoming.schema
     bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
     incoming = stored(incoming, "merge")
     touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
-    folders = _bucket_folders(spark, path)
-    standing = [folders[b] for b in touched if b in folders]
-    rows = merge(spark.read.schema(schema).parquet(*standing), incoming) if standing else incoming
-    versions = child_folders(spark, path, "version=")
-    number = int(versions[-1].rsplit("=", 1)[1]) + 1 if versions else 1
-    (rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-     .write.partitionBy("bucket").parquet(f"{path}/version={number:09d}"))
+    standing = _partitioned(spark, path, schema).filter(F.col("bucket").isin(touched)).drop("bucket")
+    # Stored first: a partition cannot be replaced while it is read.
+    merged = stored(merge(standing, incoming).withColumn("bucket", bucket).hint("rebalance", "bucket"), "merge")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from parcelspark.operators.search import with_global_position
 from parcelspark.session import ship_package
 from parcelspark.sinks.files import _filesystem, replacing
 
@@ -176,10 +177,6 @@ class WorkbookWriter:
         self._row(values, cur)
         self.counts[self.index] += 1
 
-    def is_full(self, index: int, max_rows: int) -> bool:
-        """Whether sheet ``index`` already has ``max_rows`` rows, its header included."""
-        return index == self.index and self.rows >= max_rows
-
     def _end_sheet(self) -> None:
         if self.out is not None:
             self._w("</sheetData></worksheet>")
@@ -207,7 +204,8 @@ def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], fi
     every row goes to ``file_name``.  ``sheet_col`` holds each row's sheet
     name for multi-sheet workbooks.  Rows are written in ``order_by`` order.
     ``file_name`` is written with its header rows even when there are no rows.
-    A sheet of more than ``max_rows`` rows goes on in ``<name>.part2.xlsx``.
+    A sheet of more than ``max_rows`` rows goes on in ``<name>.part2.xlsx``, which
+    another task writes, so no task gets more rows than a workbook holds.
     """
     ship_package(df.sparkSession)
     names = [s.name for s in sheets]
@@ -220,13 +218,16 @@ def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], fi
                 columns.append(c)
     rows = df.select(fcol.alias("_file"), scol.cast("int").alias("_sheet"), *order_by_cols(order_by),
                      *[F.col(f"`{c}`") for c in columns])
-    if file_col:
+    order = [F.col("_file"), F.col("_sheet")] + [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order_by))]
+    sizes = rows.groupBy("_file", "_sheet").agg(F.count(F.lit(1)).alias("n"))
+    if not sizes.filter(F.col("n") >= max_rows).isEmpty():
+        rows = _parts(rows, order, max_rows).repartition("_file")
+    elif file_col:
         rows = rows.repartition("_file")
     else:
         # A row of no sheet, so that the task has a file to write when there are no rows.
         opener = df.sparkSession.range(1).select(F.lit(file_name).alias("_file"), F.lit(-1).alias("_sheet"))
         rows = rows.unionByName(opener, allowMissingColumns=True).repartition(1)
-    order = [F.col("_file"), F.col("_sheet")] + [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order_by))]
     rows = rows.sortWithinPartitions(*order).drop(*[f"_o{i}" for i in range(len(order_by))])
 
     def write(batches):
@@ -235,23 +236,30 @@ def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], fi
         for name, group in groupby(records, key=itemgetter("_file")):
             if name is None or "/" in name or name.startswith("."):
                 raise ValueError(f"unsafe workbook name: {name!r}")
-            waiting, part = next(group), 1
-            while waiting is not None:
-                part_name = name if part == 1 else f"{name.removesuffix('.xlsx')}.part{part}.xlsx"
-                with replacing(filesystem, f"{root}/{part_name}") as stream:
-                    writer = WorkbookWriter(stream, sheets)
-                    while waiting is not None and not writer.is_full(waiting["_sheet"], max_rows):
-                        if waiting["_sheet"] >= 0:
-                            writer.start_sheet(waiting["_sheet"])
-                            writer.add_row([waiting[c] for c in sheets[waiting["_sheet"]].columns])
-                        waiting = next(group, None)
-                    writer.close()
-                yield _manifest_batch([(part_name, s.name, n) for s, n in zip(sheets, writer.counts)])
-                part += 1
+            with replacing(filesystem, f"{root}/{name}") as stream:
+                writer = WorkbookWriter(stream, sheets)
+                for row in group:
+                    if row["_sheet"] >= 0:
+                        writer.start_sheet(row["_sheet"])
+                        writer.add_row([row[c] for c in sheets[row["_sheet"]].columns])
+                writer.close()
+            yield _manifest_batch([(name, s.name, n) for s, n in zip(sheets, writer.counts)])
 
     return rows.mapInArrow(write, MANIFEST_SCHEMA)
 
 
+def _parts(rows: DataFrame, order: list, max_rows: int) -> DataFrame:
+    """Rows with the names of their part files: every sheet is cut where a workbook is full."""
+    placed = with_global_position(rows, order, "_place")
+    first = placed.groupBy(F.col("_file").alias("_whole"), F.col("_sheet").alias("_of")).agg(F.min("_place").alias("_first"))
+    # A sheet's header takes one of its rows.
+    part = F.floor((F.col("_place") - F.col("_first")) / (max_rows - 1)) + 1
+    name = F.when(part == 1, F.col("_file")).otherwise(F.concat(
+        F.regexp_replace("_file", r"\.xlsx$", ""), F.lit(".part"), part.cast("string"), F.lit(".xlsx")))
+    return (placed.join(first, (F.col("_file") == F.col("_whole")) & (F.col("_sheet") == F.col("_of")))
+            .withColumn("_file", name).drop("_whole", "_of", "_first", "_place"))
+
+
 def order_by_cols(order_by: Sequence):
     return [(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order_by)]
 

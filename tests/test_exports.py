@@ -86,10 +86,26 @@ def test_long_sheets_go_on_in_a_next_file(spark, tmp_path):
     df = spark.range(7).select(F.col("id").alias("v"))
     spec = SheetSpec("S", ("v",), ("V",))
     manifest = export_workbooks(df, str(tmp_path), [spec], file_name="w.xlsx", order_by=["v"], max_rows=4).collect()
+    manifest.sort(key=lambda m: (len(m.file_name), m.file_name))
     assert [(m.file_name, m.rows) for m in manifest] == [("w.xlsx", 3), ("w.part2.xlsx", 3), ("w.part3.xlsx", 1)]
     assert [r[0] for m in manifest for r in read_sheet(str(tmp_path / m.file_name))[1:]] == [str(i) for i in range(7)]
 
 
+def test_long_sheets_of_several_files(spark, tmp_path):
+    """Made-up rows of two files and two sheets; each part file holds the next rows of both sheets."""
+    df = spark.range(40).select(F.col("id").alias("v"), F.when(F.col("id") % 4 == 0, "a.xlsx").otherwise("b.xlsx").alias("f"),
+                                F.when(F.col("id") % 2 == 0, "S").otherwise("T").alias("s"))
+    specs = [SheetSpec("S", ("v",), ("V",)), SheetSpec("T", ("v",), ("V",))]
+    export_workbooks(df, str(tmp_path), specs, file_col="f", sheet_col="s", order_by=["v"], max_rows=9).collect()
+    found = {}
+    for name in sorted(os.listdir(tmp_path), key=lambda n: (len(n), n)):
+        for i in (1, 2):
+            rows = [int(r[0]) for r in read_sheet(str(tmp_path / name), i)[1:]]
+            assert len(rows) <= 8
+            found.setdefault((name[0], i), []).extend(rows)
+    assert found == {("a", 1): [*range(0, 40, 4)], ("a", 2): [], ("b", 1): [*range(2, 40, 4)], ("b", 2): [*range(1, 40, 2)]}
+
+
 def test_storage_paths():
     assert arrow_uri("s3a://bucket/a b/c") == "s3://bucket/a b/c"
     assert arrow_uri("hdfs://nn:8020/work/out") == "hdfs://nn:8020/work/out"

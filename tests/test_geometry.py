@@ -72,6 +72,41 @@ def test_lot_dimension_halves_round_to_even(spark):
     assert got == {"a": ("40", "42"), "b": ("2", "4")}
 
 
+def _narrowest(parts):
+    """(width, extents at that width) over every line through two vertices."""
+    points = [(float(x - parts[0][0][0][0]), float(y - parts[0][0][0][1])) for x, y in {v for p in parts for r in p for v in r}]
+    found = []
+    for i, (ax, ay) in enumerate(points):
+        for bx, by in points[i + 1:]:
+            d = math.hypot(bx - ax, by - ay)
+            across = [((bx - ax) * y - (by - ay) * x) / d for x, y in points]
+            along = [((bx - ax) * x + (by - ay) * y) / d for x, y in points]
+            found.append((max(across) - min(across), max(along) - min(along)))
+    least = min(found, default=(0.0, 0.0))[0]
+    return least, [length for width, length in found if width <= least + 1e-6] or [0.0]
+
+
+def test_true_lot_sides(parcels, spark):
+    turned = []
+    for k in range(12):  # a made-up lot of 40 by 100 feet, turned and moved
+        c, s = math.cos(k * 0.3), math.sin(k * 0.3)
+        corners = [(200000 + x * c - y * s, 1650000 + x * s + y * c) for x, y in ((0, 0), (100, 0), (100, 40), (50, 40), (0, 40), (0, 0))]
+        turned.append((str(k), "POLYGON ((" + ", ".join(f"{x:.7f} {y:.7f}" for x, y in corners) + "))"))
+    odd = [("flat", "POLYGON ((0 0, 3 4, 6 8, 0 0))"), ("point", "POLYGON ((1 1, 1 1, 1 1, 1 1))"), ("bad", "POLYGON ((0 0, 1 0"), ("none", None)]
+    got = {r.parcel_c: (r.width_ft, r.length_ft) for r in pg.true_lot_sides(spark.createDataFrame(turned + odd, "parcel_c string, geom_wkt string")).collect()}
+    assert all(got[k] == (pytest.approx(40, abs=1e-5), pytest.approx(100, abs=1e-5)) for k, _ in turned)
+    assert got["flat"] == (pytest.approx(0, abs=1e-9), pytest.approx(10)) and got["point"] == (0, 0) and got["bad"] == got["none"] == (None, None)
+    rows = pg.true_lot_sides(parcels).collect()
+    assert len(rows) == parcels.count()
+    for r in rows[:400]:
+        status, _, parts = ref.parse(r.geom_wkt)
+        if status != "ok":
+            assert r.width_ft is None and r.length_ft is None
+        elif sum(len(ring) for p in parts for ring in p) < 60:
+            width, lengths = _narrowest(parts)
+            assert r.width_ft == pytest.approx(width, abs=1e-6) and any(abs(r.length_ft - x) < 1e-4 for x in lengths)
+
+
 def test_projection_origin_and_round_trip(spark):
     df = spark.createDataFrame([(328083.333, 820208.333), (150000.0, 1600000.0), (230000.25, 1690000.75)],
                                "x double, y double")

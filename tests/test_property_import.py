@@ -35,6 +35,10 @@ def test_property_import_layout_and_joins(spark):
         assert r.congressional_district is None and r.owner_party_number == ""
 
 
+def _files(path):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+
 def _merged(spark, path, rows):
     incoming = spark.createDataFrame(rows, "parcel_number string, v string")
     merge_into_table(incoming, path, "parcel_number", replace_by_key("parcel_number"))
@@ -45,16 +49,27 @@ def test_merge_replaces_rows_by_parcel_number(spark, tmp_path):
     path = str(tmp_path / "table")
     assert read_keyed_table(spark, path, "parcel_number string, v string").collect() == []
     _merged(spark, path, [("1", "old"), ("2", "old"), ("2", "older"), (None, "old")] + [(f"x{i}", "x") for i in range(300)])
+    before = _files(path)
     got = _merged(spark, path, [("2", "new"), ("3", "new"), (None, "new"), (None, "old")])
     assert [r for r in got if r[1] != "x"] == sorted(
         [("1", "old"), ("2", "new"), ("3", "new"), (None, "old"), (None, "new")], key=repr)
     assert len(got) == 305
-    # The second merge wrote the buckets of its three keys, not the whole table.
-    first, second = sorted(os.listdir(path))
-    assert len([b for b in os.listdir(tmp_path / "table" / second) if b.startswith("bucket=")]) <= 3
+    # The second merge wrote the partitions of its three keys, not the whole table.
+    assert 1 <= len({os.path.dirname(f) for f in before - _files(path)}) <= 3
     assert _merged(spark, path, []) == got
 
 
+def test_a_failed_merge_leaves_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    _merged(spark, path, [("1", "old"), ("2", "old")])
+    before = _files(path)
+    incoming = spark.createDataFrame([("1", "new")], "parcel_number string, v string")
+    with pytest.raises(Exception, match="made to fail"):
+        merge_into_table(incoming, path, "parcel_number",
+                         lambda standing, new: new.withColumn("v", F.raise_error(F.lit("made to fail")).cast("string")))
+    assert _files(path) == before
+
+
 def test_second_batch_changes_its_own_parcels_only(spark, tmp_path):
     tables = [read_table(spark, sf_dir("sf0.001"), t) for t in ("property_load", "parcels", "assessments", "districts")]
     path = str(tmp_path / "table")

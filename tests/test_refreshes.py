@@ -49,7 +49,32 @@ def _replay(rows):
     return log, changes
 
 
+def _periods(rows):
+    """(property, first response, listed, unlisted, snapshots, first and last price) by walking through the snapshots."""
+    held, open_, out = [], {}, []
+    for r in sorted(rows, key=lambda r: (r.requested_at, r.response_id)):
+        ok, success, records = read_envelope(bytes(r.body))
+        if ok and success is True and r.status_code < 400:
+            now = {}
+            for e in map(json.loads, records or []):
+                if isinstance(e, dict) and e.get("id") is not None:
+                    now.setdefault(e["id"], None if e.get("askingPrice") is None else round(float(e["askingPrice"]), 2))
+            for i in open_.keys() - now.keys():
+                out.append((i, *open_[i][:2], r.requested_at, *open_.pop(i)[2:]))
+            for i, price in now.items():
+                first = open_.get(i, (r.response_id, r.requested_at, 0, price, None))
+                open_[i] = (*first[:2], first[2] + 1, first[3], price)
+    return out + [(i, *p[:2], None, *p[2:]) for i, p in open_.items()]
+
+
 def _check(responses):
+    got = [(r.property_id, r.first_response_id, r.listed_at, r.unlisted_at, r.snapshots, *(None if p is None else float(p) for p in (r.first_price, r.last_price)))
+           for r in refreshes.listing_periods(responses).collect()]
+    assert sorted(got, key=repr) == sorted(_periods(responses.filter(F.col("endpoint") == rp.PUBLISHED_ENDPOINT).collect()), key=repr)
+    return _check_changes(responses)
+
+
+def _check_changes(responses):
     log, changes = _replay(responses.filter(F.col("endpoint") == rp.PUBLISHED_ENDPOINT).collect())
     got = [(r.response_id, r.action, r.row_count, r.current_response_id) for r in refreshes.inventory_refresh_log(responses).collect()]
     assert sorted(got) == sorted(log)
