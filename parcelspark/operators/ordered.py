@@ -30,3 +30,31 @@ def carry_forward(df: DataFrame, keys: Sequence[str], value: Column, name: str,
     so_far = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
     return (rows.withColumn("_own", F.last("_value", ignorenulls=True).over(so_far)).join(earlier, "_part")
             .withColumn(name, F.coalesce("_own", "_earlier")).drop("_part", "_value", "_own", "_earlier"))
+
+
+def running_totals(df: DataFrame, group: str, order: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """Add, for each name in ``values``, the sum of its whole-number values over the
+    earlier rows of the same ``group``, 0 for a group's first row.
+
+    ``order`` must order each group's rows uniquely.  The rows are range-partitioned
+    by group and order and stored, so a large group spreads over several tasks.  A
+    partition can only continue the last group of those before it; that group's
+    totals, one row for each partition, pass through the driver.
+    """
+    spark = df.sparkSession
+    own = {f"_{name}": F.coalesce(value.cast("long"), F.lit(0)) for name, value in values.items()}
+    rows = cut_lineage(df.withColumns(own).orderBy(group, *order).withColumn("_part", F.spark_partition_id()))
+    sums = rows.groupBy("_part", group).agg(*[F.sum(c).alias(c) for c in own])
+    last = F.max(F.struct(group, *own))
+    carried, current, totals = [], None, [0] * len(own)
+    for part, (ends_with, *added) in sorted(sums.groupBy("_part").agg(last).collect(), key=lambda r: r[0]):
+        carried.append((part, current, *totals))
+        totals = [a + b for a, b in zip(totals, added)] if ends_with == current else added
+        current = ends_with
+    before = F.broadcast(spark.createDataFrame(
+        carried, f"_part int, _current {rows.schema[group].dataType.simpleString()}, " + ", ".join(f"_before{c} long" for c in own)))
+    earlier = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    continued = F.col(group).eqNullSafe(F.col("_current"))
+    within = rows.withColumns({f"_own{c}": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in own}).join(before, "_part")
+    return within.select(*df.columns, *[
+        (F.col(f"_own_{name}") + F.when(continued, F.col(f"_before_{name}")).otherwise(0)).alias(name) for name in values])

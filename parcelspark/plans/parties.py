@@ -18,6 +18,7 @@ from parcelspark.operators.layouts import (
     ORGANIZATION_CLASS, ORGANIZATION_COLUMNS, PARTY_FUNCTION, PERSON_COLUMNS, apply_template,
     blank,
 )
+from parcelspark.operators.ordered import running_totals
 from parcelspark.sources.tables import read_table
 
 ADDRESS_FIELDS = ("mailing_address_line1", "mailing_address_line2", "mailing_address_city",
@@ -493,3 +494,86 @@ def property_buyer_parties(properties: DataFrame, applications: DataFrame, users
 def run_property_buyer_parties(spark: SparkSession, root: str) -> DataFrame:
     return property_buyer_parties(*(read_table(spark, root, t) for t in
                                     ("inventory", "applications", "auth_users", "applicant_profiles", "organizations")))
+
+
+def applicant_purchase_history(applications: DataFrame, users: DataFrame, profiles: DataFrame,
+                               inventory: DataFrame) -> DataFrame:
+    """What the person behind each application had applied for and bought before it,
+    through any of their accounts.
+
+    A person is an identity cluster; an account that no longer exists is a person of
+    its own.  Accounts are counted at their first application, so that all three
+    figures are running totals over the person's applications.
+    """
+    clusters = buyer_identity_clusters(users, profiles).select("user_id", "cluster_id")
+    first = applications.groupBy("user_id").agg(F.min(F.struct("created", "id")).alias("first")).select(
+        F.col("first.id").alias("id"), F.lit(1).alias("_new_account"))
+    won = inventory.groupBy(F.col("buyer_application_id").alias("id")).agg(F.count(F.lit(1)).alias("_won"))
+    rows = (applications.select("id", "user_id", "created").join(clusters, "user_id", "left")
+            .withColumn("cluster_id", F.coalesce("cluster_id", "user_id")).join(first, "id", "left").join(won, "id", "left"))
+    totals = running_totals(rows, "cluster_id", ("created", "id"), {
+        "earlier_applications": F.lit(1), "earlier_properties": F.col("_won"), "earlier_accounts": F.col("_new_account")})
+    return totals.select(F.col("id").alias("application_id"), "user_id", "cluster_id",
+                         "earlier_applications", "earlier_properties", "earlier_accounts")
+
+
+def run_applicant_purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    return applicant_purchase_history(*(read_table(spark, root, t) for t in
+                                        ("applications", "auth_users", "applicant_profiles", "inventory")))
+
+
+ORGANIZATION_PARTY_NUMBERS_SQL = """
+WITH listed AS (
+  SELECT id, name, external_system_id, nullif(external_system_id, '') AS external,
+         nullif(replace(lower(regexp_replace(name, '[^\\p{L}\\p{M}\\p{Nd}]', '', 'g')), 'ς', 'σ'), '') AS bare
+  FROM organizations WHERE name IS NOT NULL AND id IN (
+    SELECT organization_id FROM applications WHERE id IN (SELECT buyer_application_id FROM inventory))),
+held AS (
+  SELECT party_id, nullif(external_system_id, '') AS external,
+         replace(lower(regexp_replace(legal_name, '[^\\p{L}\\p{M}\\p{Nd}]', '', 'g')), 'ς', 'σ') AS bare FROM service_parties),
+by_id AS (SELECT listed.id, party_id, 'id' AS match FROM listed JOIN held USING (external)),
+by_name AS (SELECT listed.id, party_id, 'name' AS match FROM listed JOIN held ON held.external IS NULL AND held.bare = listed.bare
+            WHERE listed.id NOT IN (SELECT id FROM by_id)),
+matched AS (SELECT *, count(*) OVER (PARTITION BY party_id) AS claims FROM (FROM by_id UNION ALL FROM by_name))
+SELECT listed.id AS organization_id, name AS legal_name, external_system_id, coalesce(min(match), 'none') AS match,
+       count(party_id) AS parties, CASE WHEN count(party_id) = 1 AND min(claims) = 1 THEN min(party_id) END AS party_number
+FROM listed LEFT JOIN matched ON matched.id = listed.id GROUP BY ALL
+"""
+
+
+def organization_party_numbers(inventory: DataFrame, applications: DataFrame, organizations: DataFrame,
+                               service_parties: DataFrame) -> DataFrame:
+    """The party that the service already holds for each organization buyer.
+
+    Parties match by external system id, else, among those without one, by the
+    name's letters, marks and digits.  A number is given only if it is the one match
+    and belongs to no other organization.  Parties and organizations are counted
+    by what they match on, so a name that many share never forms pairs.
+    """
+    bought = applications.join(inventory.select(F.col("buyer_application_id").alias("id")), "id", "left_semi")
+    listed = organizations.filter("name IS NOT NULL").join(bought.select(F.col("organization_id").alias("id")), "id", "left_semi")
+
+    external = F.nullif(F.col("external_system_id"), F.lit(""))
+
+    def held(parties, value, match):
+        """What parties match on, with their number and the smallest party id."""
+        return parties.filter(value.isNotNull()).groupBy(value.alias(f"_{match}")).agg(
+            F.count(F.lit(1)).alias(f"_{match}_parties"), F.min("party_id").alias(f"_{match}_party"))
+    by_id = held(service_parties, external, "id")
+    by_name = held(service_parties.filter(external.isNull()), F.nullif(bare_name(F.col("legal_name")), F.lit("")), "name")
+    found = (listed.select("id", "name", "external_system_id", external.alias("_id"),
+                           F.nullif(bare_name(F.col("name")), F.lit("")).alias("_name"))
+             .join(by_id, "_id", "left").join(by_name, "_name", "left"))
+    match = F.when(F.col("_id_parties").isNotNull(), "id").when(F.col("_name_parties").isNotNull(), "name").otherwise("none")
+    found = found.withColumn("match", match).withColumns({
+        "parties": F.when(match == "id", F.col("_id_parties")).when(match == "name", F.col("_name_parties")).otherwise(0),
+        "_party": F.when(match == "id", F.col("_id_party")).when(match == "name", F.col("_name_party"))})
+    claims = found.filter("parties = 1").groupBy("_party").agg(F.count(F.lit(1)).alias("_claims"))
+    return found.join(claims, "_party", "left").select(
+        F.col("id").alias("organization_id"), F.col("name").alias("legal_name"), "external_system_id", "match", "parties",
+        F.when((F.col("parties") == 1) & (F.col("_claims") == 1), F.col("_party")).alias("party_number"))
+
+
+def run_organization_party_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return organization_party_numbers(*(read_table(spark, root, t) for t in
+                                        ("inventory", "applications", "organizations", "service_parties")))

@@ -20,8 +20,8 @@ from parcelspark.functions.wkt import to_wkt
 from parcelspark.operators.layouts import blank, null_text
 from parcelspark.operators.skew import salted_left_join
 from parcelspark.plans.parcel_geometry import whole_feet_text
-from parcelspark.plans.spatial import district_label_product, outline_digest, parcel_shapes
-from parcelspark.session import cpu_partitions, cut_lineage, export_dir
+from parcelspark.plans.spatial import district_label_product, matched_labels, outline_digest, parcel_shapes
+from parcelspark.session import cpu_partitions, cut_lineage, export_dir, stored
 from parcelspark.sinks.keyed_table import merge_into_table, read_keyed_table, replace_by_key
 from parcelspark.sources.tables import read_table
 
@@ -197,3 +197,51 @@ def property_import_merge(batch: DataFrame, parcels: DataFrame, assessments: Dat
 def run_property_import_merge(spark: SparkSession, root: str) -> DataFrame:
     tables = [read_table(spark, root, t) for t in ("property_load", "parcels", "assessments", "districts")]
     return property_import_merge(*tables, table_path=f"{export_dir(spark)}/property-table")
+
+
+def property_import_repeats(batch: DataFrame, parcels: DataFrame, assessments: DataFrame, districts: DataFrame,
+                            year: int = ImportSite.assessment_year) -> DataFrame:
+    """Parcels that land on the import sheet more than once, and in which columns
+    their rows differ: batch entry, parcel, assessment or district.
+
+    The sheet combines every entry of a parcel with every parcel row, assessment and
+    district label, so its rows are counted as products of what each table holds for
+    the parcel; the sheet itself, long where a parcel has many assessments, isn't formed.
+    """
+    entries = batch.filter("parcel IS NOT NULL").select("parcel", "property_status", "property_class", "inventory_type", "tag").distinct()
+    wanted = stored(entries.select("parcel").distinct(), "wanted")
+
+    # An assessment shows other dates for sold entries than for unsold ones, and none without a status.
+    status = F.col("property_status")
+    kind = F.when(status.isNull(), "none").when(status == "Sold", "Sold").otherwise("unsold")
+    shown = F.nullif(F.col("kind"), F.lit("none"))
+    assessed = (assessments.join(wanted.withColumnRenamed("parcel", "Parcel_Number"), "Parcel_Number", "left_semi")
+                .withColumn("kind", F.explode(F.array(F.lit("none"), F.lit("Sold"), F.lit("unsold"))))
+                .groupBy(F.col("Parcel_Number").alias("parcel"), "kind").agg(F.count_distinct(F.struct(
+                    "Legal_Description", "Gross_Value", acquisition_date(shown, F.col("Deed_Date"), year).alias("acquired"),
+                    sold_date(shown, F.col("Deed_Date")).alias("sold"))).alias("assessments")))
+    n = F.coalesce("assessments", F.lit(1))
+    by_entry = (entries.groupBy("parcel", kind.alias("kind")).agg(F.count(F.lit(1)).alias("entries"))
+                .join(assessed, ["parcel", "kind"], "left").groupBy("parcel").agg(
+                    F.sum(F.col("entries") * n).alias("entry_rows"), (F.sum("entries") > 1).alias("batch_differs"),
+                    (F.max(n) > 1).alias("assessment_differs")))
+
+    lots = stored(parcels.join(wanted.withColumnRenamed("parcel", "parcel_c"), "parcel_c", "left_semi").select(
+        F.col("parcel_c").alias("parcel"), "streetAddress", "zipcode", "estsqft", "geom_wkt",
+        outline_digest(F.col("geom_wkt")).alias("outline")).distinct(), "lots")
+    outlines = (lots.select("outline", "geom_wkt").repartition(cpu_partitions(parcels.sparkSession), "outline")
+                .dropDuplicates(["outline"]))
+    labels = (matched_labels(parcel_shapes(outlines), districts).select("outline", "_layer", "_label").distinct()
+              .groupBy("outline", "_layer").agg(F.count(F.lit(1)).alias("labels"))
+              .groupBy("outline").agg(F.product("labels").cast("long").alias("labels")))
+    n = F.coalesce("labels", F.lit(1))
+    by_lot = lots.join(labels, "outline", "left").groupBy("parcel").agg(
+        F.sum(n).alias("lot_rows"), (F.count(F.lit(1)) > 1).alias("parcel_differs"), (F.max(n) > 1).alias("district_differs"))
+    rows = by_entry.join(by_lot, "parcel").withColumn("sheet_rows", F.col("entry_rows") * F.col("lot_rows"))
+    return rows.filter("sheet_rows > 1").select(F.col("parcel").alias("parcel_number"), "sheet_rows", "batch_differs",
+                                                "parcel_differs", "assessment_differs", "district_differs")
+
+
+def run_property_import_repeats(spark: SparkSession, root: str) -> DataFrame:
+    return property_import_repeats(*(read_table(spark, root, t) for t in
+                                     ("property_load", "parcels", "assessments", "districts")))
