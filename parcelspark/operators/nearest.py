@@ -53,8 +53,8 @@ def nearest_items(points: DataFrame, items: DataFrame, k: int, cell: float = SMA
     # The k items lie within the diagonal of the point's cell; one unit more covers rounded ties.
     size = _size(F.col("level"), cell)
     around = F.explode(F.sequence(F.lit(-2), F.lit(2)))
-    search = (points.filter("level IS NOT NULL").withColumn("cx", F.floor(F.col("px") / size) + around)
-              .withColumn("cy", F.floor(F.col("py") / size) + around))
+    search = (points.filter("level IS NOT NULL").withColumn("dx", around).withColumn("dy", around)
+              .withColumn("cx", F.floor(F.col("px") / size) + F.col("dx")).withColumn("cy", F.floor(F.col("py") / size) + F.col("dy")))
 
     def gap(p, c):
         return F.greatest(F.col(c) * size - F.col(p), F.col(p) - (F.col(c) + 1) * size, F.lit(0.0))

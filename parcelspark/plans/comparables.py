@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelspark.functions.geometry import area_centroid, let
+from parcelspark.functions.wkt import parse_wkt
 from parcelspark.operators.nearest import nearest_items
-from parcelspark.plans.parcel_geometry import parcels_with_centroids
-from parcelspark.session import stored
+from parcelspark.session import cpu_partitions, stored
 from parcelspark.sources.tables import read_table
 
 COMPARABLES = 5
@@ -31,8 +32,9 @@ def comparable_prices(inventory: DataFrame, parcels: DataFrame, approved_prices:
 
     asked = parcels.select(F.col("parcel_c").alias("parcelNumber"), "geom_wkt").join(
         located.select("parcelNumber"), "parcelNumber", "left_semi").distinct()
-    places = stored(parcels_with_centroids(asked).filter("centroid_x IS NOT NULL").select(
-        "parcelNumber", F.col("centroid_x").alias("x"), F.col("centroid_y").alias("y")), "places")
+    center = let(parse_wkt(F.col("geom_wkt")), lambda parsed: area_centroid(parsed["geom"]))
+    centers = stored(asked.repartition(cpu_partitions(parcels.sparkSession)).select("parcelNumber", center.alias("c")), "centers")
+    places = centers.filter("c.cx IS NOT NULL").select("parcelNumber", F.col("c.cx").alias("x"), F.col("c.cy").alias("y"))
     points = subjects.select("parcelNumber", "group").distinct().join(places, "parcelNumber").withColumnRenamed("parcelNumber", "query")
     nearest = nearest_items(points, comparables.join(places, "parcelNumber"), count).withColumnsRenamed(
         {"query": "parcelNumber", "item": "comparable_id", "distance": "distance_ft"})
