@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-A long text is pre-tokenized in overlapping chunks, each from its own start.
-Two neighbours may disagree where the later one began inside a pre-token, but
-once they share a boundary they agree from there on, so the chunks are stitched
-at the first common boundary of their overlap; where there is none, the overlap
-is widened.  The resulting pre-tokens are encoded one by one, each once a
-worker, and decoding joins the bytes of the ids.
+A long text is cut into chunks that several tasks pre-tokenize at once, each
+chunk from its own start and a little into the next one.  Two neighbours may
+disagree where the later one began inside a pre-token, but once they share a
+boundary they agree from there on.  The text is cut anew at these boundaries and
+its pieces are encoded, again by several tasks; their ids follow one another.
+A text with two neighbours that share no boundary is encoded by one task.
+Decoding joins the bytes of the ids.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +26,12 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from parcelspark.llm.common import prepare_workers, read_documents, tokenizer_path
 from parcelspark.llm.piece_cache import PieceCache
+from parcelspark.session import stored
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK, OVERLAP = 32_768, 256
+#: Characters of a chunk, and how far it reads into the next one.
+CHUNK, OVERLAP = 2 ** 18, 2 ** 10
 #: Pre-tokens that a worker keeps; about 40 MB.
 CACHED_PIECES = 200_000
 ROWS_AT_ONCE = 500
@@ -35,27 +39,17 @@ ROWS_AT_ONCE = 500
 _coders: dict[int, "ByteBpe"] = {}
 
 
-def pretokens(text: str, pattern: regex.Pattern, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str]:
-    """The pre-tokens of ``text``, found chunk by chunk."""
-    if len(text) <= chunk + overlap:
-        return pattern.findall(text)
-    found, begin = pattern.findall(text, 0, chunk + overlap), 0  # begin: where the first of ``found`` not yet final starts
-    result: list[str] = []
-    for start in range(chunk, len(text), chunk):
-        following = pattern.findall(text, start, min(len(text), start + chunk + overlap))
-        wider, cut = overlap, None
-        while cut is None:
-            end = min(len(text), start + wider)
-            mine = {at: k + 1 for k, at in enumerate(accumulate(map(len, found), initial=begin)) if start <= at < end or at == end == len(text)}
-            theirs = accumulate(map(len, following), initial=start)
-            cut = next(((mine[at], k, at) for k, at in enumerate(theirs) if at in mine), None)
-            if cut is None:
-                wider *= 2
-                found = pattern.findall(text, begin, min(len(text), start + wider))
-                following = pattern.findall(text, start, min(len(text), start + max(wider, chunk + overlap)))
-        result += found[:cut[0] - 1]
-        found, begin = following[cut[1]:], cut[2]
-    return result + found
+def shared_boundary(text: str, pattern: regex.Pattern, chunk: int) -> int | None:
+    """The first place from ``chunk`` on where a pre-token ends, whether ``text`` is read from its start or from there.
+
+    The last characters could belong to a longer pre-token, so they do not
+    count.  Blanks are split by what follows them, so no place after one is taken.
+    """
+    begins = set(accumulate(map(len, pattern.findall(text))))
+    for at in accumulate(map(len, pattern.findall(text, chunk)), initial=chunk):
+        if at in begins and at < len(text) - 2 and not regex.match(r"\s", text[at - 1]):
+            return at
+    return None
 
 
 class ByteBpe:
@@ -77,7 +71,7 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, pretokens(text, self.pattern)))
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -104,18 +98,54 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
-def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ids): the token ids of every text as packed 32-bit integers."""
-    shared, key = _share(docs.sparkSession, rank_file)
+def _encoded(rows: DataFrame, rank_file: str) -> DataFrame:
+    """``rows`` with their last column, a text, replaced by its ids."""
+    shared, key = _share(rows.sparkSession, rank_file)
+    fields = [*rows.schema.fields[:-1], StructField("ids", BinaryType())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
+        for part in _slices(batches):
             coder = _coder(key, shared)
-            ids = pa.array([coder.encode(text.as_py() or "") for text in rows.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column(0), ids], [id_col, "ids"])
-
-    return docs.select(id_col, text_col).mapInArrow(
-        encode, StructType([docs.schema[id_col], StructField("ids", BinaryType())]))
+            ids = pa.array([coder.encode(text.as_py() or "") for text in part.columns[-1]], pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [f.name for f in fields])
+
+    return rows.mapInArrow(encode, StructType(fields))
+
+
+def _encoded_in_chunks(texts: DataFrame, rank_file: str, chunk: int, overlap: int) -> DataFrame:
+    """(text_id, ids) for ``texts`` (text_id, text), all longer than a chunk and its overlap."""
+    @F.pandas_udf("long")
+    def boundary(windows: pd.Series) -> pd.Series:
+        pattern = regex.compile(PATTERN)
+        return pd.Series([shared_boundary(w, pattern, chunk) for w in windows], dtype="Int64")
+
+    n = F.length("text")
+    windows = texts.select("text_id", "text", F.explode(F.sequence(F.lit(0), n - chunk - overlap, F.lit(chunk))).alias("start")).select(
+        "text_id", "start", F.substring("text", F.col("start") + 1, F.lit(chunk + overlap)).alias("window"))
+    cuts = (windows.repartition("text_id", "start").select("text_id", (F.col("start") + boundary("window")).alias("cut"))
+            .groupBy("text_id").agg(F.sort_array(F.collect_list("cut")).alias("cuts"), F.count(F.lit(1)).alias("windows")))
+    cuts = cuts.select("text_id", F.when(F.size("cuts") == F.col("windows"), F.col("cuts")).otherwise(F.array().cast("array<long>")).alias("cuts"))
+    pieces = texts.join(cuts, "text_id").select(
+        "text_id", "text", F.inline(F.arrays_zip(F.concat(F.array(F.lit(0).cast("long")), "cuts").alias("begin"),
+                                                 F.concat("cuts", F.array(n.cast("long"))).alias("end")))).select(
+        "text_id", "begin", F.substring("text", (F.col("begin") + 1).cast("int"), (F.col("end") - F.col("begin")).cast("int")).alias("piece"))
+    parts = F.sort_array(F.collect_list(F.struct("begin", F.hex("ids").alias("ids"))))
+    return (_encoded(pieces.repartition("text_id", "begin"), rank_file).groupBy("text_id")
+            .agg(F.unhex(F.array_join(parts["ids"], "")).alias("ids")))
+
+
+def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
+                     chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """(id, ids): the token ids of every text as packed 32-bit integers; a missing text has none.
+
+    A long text that several rows hold is encoded once.
+    """
+    is_long = F.coalesce(F.length(text_col) > chunk + overlap, F.lit(False))
+    keyed = docs.filter(is_long).select(F.col(id_col).alias("id"), F.sha2(text_col, 256).alias("text_id"), F.col(text_col).alias("text"))
+    texts = stored(keyed.select("text_id", "text").dropDuplicates(["text_id"]), "long-texts")
+    long = keyed.select("id", "text_id").join(_encoded_in_chunks(texts, rank_file, chunk, overlap), "text_id")
+    return _encoded(docs.filter(~is_long).select(id_col, text_col), rank_file).unionByName(
+        long.select(F.col("id").alias(id_col), "ids"))
 
 
 def decode_documents(encoded: DataFrame, rank_file: str, id_col: str = "doc_id") -> DataFrame:
