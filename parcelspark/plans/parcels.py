@@ -33,6 +33,7 @@ SELECT parcel, property_status, property_class, inventory_type, tag FROM propert
 def join_parcel_records(batch: DataFrame, parcels: DataFrame, assessments: DataFrame) -> DataFrame:
     """Batch rows left-joined to parcels by parcel number, then to assessments
     by the *parcel table's* number, so an unknown parcel gets no assessment.
+    Repeated assessments count once; equal rows of a hot parcel could not be spread.
 
     The assessment join is salted for hot parcel numbers (a condominium
     master parcel can hold a large share of the counter book).
@@ -44,7 +45,7 @@ def join_parcel_records(batch: DataFrame, parcels: DataFrame, assessments: DataF
     a = assessments.select(F.col("Parcel_Number"), F.col("Legal_Description"), F.col("Deed_Date"),
                            F.col("Gross_Value"))
     # Only the batch's part of the county-wide assessments goes on to the join and its search for hot keys.
-    a = a.join(b.select(F.col("batch_parcel").alias("Parcel_Number")).distinct(), "Parcel_Number", "left_semi")
+    a = a.join(b.select(F.col("batch_parcel").alias("Parcel_Number")).distinct(), "Parcel_Number", "left_semi").distinct()
     bp = b.join(p, b.batch_parcel == p.parcel_c, "left")
     return salted_left_join(bp, a, "parcel_c", "Parcel_Number")
 

@@ -84,7 +84,7 @@ def enriched_records(batch: DataFrame, parcels: DataFrame, assessments: DataFram
                        outline_digest(F.col("geom_wkt")).alias("outline"))
     a = assessments.select("Parcel_Number", "Legal_Description", "Deed_Date", "Gross_Value")
     # Only the batch's part of the county-wide assessments goes on to the join and its search for hot keys.
-    a = a.join(b.select(F.col("batch_parcel").alias("Parcel_Number")).distinct(), "Parcel_Number", "left_semi")
+    a = a.join(b.select(F.col("batch_parcel").alias("Parcel_Number")).distinct(), "Parcel_Number", "left_semi").distinct()
     bp = b.join(p, b.batch_parcel == p.parcel_c, "left")
     return salted_left_join(bp, a, "parcel_c", "Parcel_Number")
 
