@@ -6,7 +6,7 @@ come before a run, not how often it occurs.  The models are one table, which
 grows with the training texts and never leaves the executors: texts are dealt
 into blocks, and each block is joined with the entries of its own runs.  A text
 gets the language with the lowest cross-entropy per letter;
-how far the others are behind gives a score, calibrated on training texts, and
+how far the others are behind gives a score, calibrated on all training texts, and
 a text that no model explains as well as its own training texts is rejected.
 """
 
@@ -31,9 +31,9 @@ ORDER = 4
 BLOCK_BYTES = 2 ** 24
 #: Texts of a block that are measured at a time, which bounds a worker's memory.
 SLICE_TEXTS = 250
-#: Training texts of each language used to calibrate the score, about.
-CALIBRATION_TEXTS = 500
-#: Share of the calibration texts of a language that may be rejected.
+#: Runs that a worker sorts and counts at a time, which bounds its memory.
+COUNTED_RUNS = 2 ** 22
+#: Share of the training texts of a language that may be rejected.
 REJECTED_SHARE = 0.01
 #: Candidates for how sharply the score falls with each bit.
 SHARPNESS = [2.0 ** i for i in range(-2, 6)]
@@ -70,17 +70,28 @@ def letter_runs(text: str) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of letter runs by language, summed up for each batch."""
-    for batch in batches:
-        groups: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            groups.setdefault(lang, []).append(letter_runs(text.as_py()))
-        for lang, runs in groups.items():
+    """Counts of letter runs by language, summed up for ``COUNTED_RUNS`` or a little more at a time."""
+    groups: dict[str, list[np.ndarray]] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        while groups:
+            lang, runs = groups.popitem()
             found, n = np.unique(np.concatenate(runs), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n, pa.int64())],
                 ["lang", "run", "n"])
 
+    held = 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0), batch.column(1)):
+            runs = letter_runs(text.as_py())
+            groups.setdefault(lang.as_py(), []).append(runs)
+            held += len(runs)
+            if held >= COUNTED_RUNS:
+                yield from counted()
+                held = 0
+    yield from counted()
+
 
 def _model_table(counts: DataFrame) -> DataFrame:
     """The models' entries: one for each language and run of 0 to ``ORDER`` letters.
@@ -186,58 +197,56 @@ def _share(bits: Column, own: Column, sharpness: float) -> Column:
     return 1 / F.aggregate(bits, F.lit(0.0), lambda total, b: total + F.pow(F.lit(2.0), (own - b) * sharpness))
 
 
-def calibration_texts(known: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Rows (key, text) with some texts of each language, and how many texts it has.
-
-    They are those with the lowest hashes: all texts of a small language, and at
-    least one of any that has a text with a letter.
-    """
-    known = known.filter(F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").alias("key"), "text", (F.xxhash64("id", "text") / 2.0 ** 64 + 0.5).alias("place"))
-    found = known.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
-    last = F.create_map(*(F.lit(x) for r in found for x in (r["key"], max(CALIBRATION_TEXTS / r["n"], r["first"]))))
-    chosen = known.filter(F.col("place") <= last[F.col("key")]) if found else known
-    return chosen.select("key", "text"), {r["key"]: r["n"] for r in found}
-
-
-def calibrate(measured: DataFrame, languages: list[str], texts: dict[str, int]) -> tuple[float, list[float]]:
+def calibrate(measured: DataFrame, languages: list[str]) -> tuple[float, list[float]]:
     """How sharply the score falls, and each language's limit of rejection.
 
-    ``measured`` holds training texts' true languages as ``key`` and their ``bits``.
-    For the score, a language counts by the number of all its ``texts``.
+    ``measured`` holds the true ``lang`` of all training texts and their ``bits``.
     """
     known = measured.filter("bits IS NOT NULL").withColumn(
-        "own", F.element_at("bits", F.array_position(F.array(*map(F.lit, languages)), F.col("key")).cast("int")))
-    losses = [F.avg(-F.log(F.greatest(_share(F.col("bits"), F.col("own"), s), F.lit(1e-9)))) for s in SHARPNESS]
-    rows = known.groupBy("key").agg(F.percentile("own", F.lit(1 - REJECTED_SHARE)).alias("most"), F.array(*losses).alias("losses")).collect()
-    limits = {r["key"]: r["most"] + 0.5 for r in rows}
-    sharpness = SHARPNESS[int(np.sum([texts[r["key"]] * np.array(r["losses"]) for r in rows], axis=0).argmin())] if rows else 1.0
+        "own", F.element_at("bits", F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int")))
+    losses = [F.sum(-F.log(F.greatest(_share(F.col("bits"), F.col("own"), s), F.lit(1e-9)))) for s in SHARPNESS]
+    # Rounded bits take few values, whose counts are all that the percentile keeps.
+    rows = known.groupBy("lang").agg(F.percentile(F.round("own", 3), F.lit(1 - REJECTED_SHARE)).alias("most"),
+                                     F.array(*losses).alias("losses")).collect()
+    limits = {r["lang"]: r["most"] + 0.5 for r in rows}
+    sharpness = SHARPNESS[int(np.sum([r["losses"] for r in rows], axis=0).argmin())] if rows else 1.0
     return sharpness, [limits.get(lang, float("inf")) for lang in languages]
 
 
-def identify_languages(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def identify_languages(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang") -> DataFrame:
     """Predict the language of every text from models of the ``training`` rows.
 
-    Training rows without text or language are left out.  A text that is missing
-    or has no letter gets ``und``, as do all texts when nothing could be learned.
+    ``training`` is a table of its own, or a condition that selects rows of ``docs``,
+    whose texts are then measured only once.  Training rows without text or language
+    are left out.  A text that is missing or has no letter gets ``und``, as do all
+    texts when nothing could be learned.
     """
     prepare_workers(docs.sparkSession)
-    known = training.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    counts = known.select("lang", "text").mapInArrow(_count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    usable = F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()
+    known = (docs.filter(training) if isinstance(training, Column) else training).filter(usable).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    counts = known.mapInArrow(_count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     models = stored(_model_table(stored(counts, "language-runs")), "language-models")
     languages = sorted(r["lang"] for r in models.filter("size = 0").select("lang").collect())
     if not languages:
         return docs.select(id_col, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
-    sample, texts = calibration_texts(known)
-    sharpness, limits = calibrate(cross_entropies(sample, models, languages), languages, texts)
 
-    measured = cross_entropies(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), models, languages)
+    def keyed(rows: DataFrame, row_id: Column, lang: Column, asked: bool) -> DataFrame:
+        return rows.select(F.struct(row_id.alias("id"), lang.cast("string").alias("lang"), F.lit(asked).alias("asked")).alias("key"),
+                           F.col(text_col).alias("text"))
+    if isinstance(training, Column):
+        texts = keyed(docs, F.col(id_col), F.when(training & usable, F.col(lang_col)), True)
+    else:
+        no_id = F.lit(None).cast(docs.schema[id_col].dataType)
+        texts = keyed(docs, F.col(id_col), F.lit(None), True).union(keyed(training.filter(usable), no_id, F.col(lang_col), False))
+    measured = stored(cross_entropies(texts, models, languages), "language-bits").select("key.*", "bits")
+    sharpness, limits = calibrate(measured.filter("lang IS NOT NULL"), languages)
+
     bits, least, lettered = F.col("bits"), F.array_min("bits"), F.col("bits").isNotNull()
     best = F.array_position(bits, least).cast("int")
-    return measured.select(
-        F.col("key").alias(id_col),
+    return measured.filter("asked").select(
+        F.col("id").alias(id_col),
         F.when(lettered, F.element_at(F.array(*map(F.lit, languages)), best)).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(lettered, _share(bits, least, sharpness)).otherwise(0.0).alias("score"),
         F.when(lettered, least > F.element_at(F.array(*map(F.lit, limits)), best)).otherwise(True).alias("rejected"))
@@ -247,5 +256,5 @@ def run_language_identification(spark: SparkSession, root: str) -> DataFrame:
     """Predict all documents' languages; a quarter of them is never learned from."""
     docs = read_documents(spark, root)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    found = identify_languages(docs, docs.filter(~held_out))
+    found = identify_languages(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

@@ -5,6 +5,8 @@ import random
 import re
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from parcelspark.llm import fingerprints, languages, personal_data, quality
 from tests.conftest import sf_dir
 
@@ -117,6 +119,21 @@ def test_small_languages_reject_texts(spark):
     assert found == {1: ("de", False), 2: ("de", True)}
 
 
+def test_scores_are_calibrated_on_all_training_texts(spark, monkeypatch):
+    """Made-up texts, more than a thousand of each language."""
+    calibrate, seen = languages.calibrate, []
+
+    def counted(measured, *rest):
+        seen.append(measured.count())
+        return calibrate(measured, *rest)
+    monkeypatch.setattr(languages, "calibrate", counted)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'der hund', 'the dog') AS text", "IF(id % 2 = 0, 'de', 'en') AS lang")
+    for training in (docs.filter("doc_id >= 100"), F.col("doc_id") >= 100):
+        found = languages.identify_languages(docs, training).groupBy("lang_pred").count().collect()
+        assert {tuple(r) for r in found} == {("de", 1500), ("en", 1500)}
+    assert seen == [2900, 2900]
+
+
 def test_quality_agrees_with_held_out_labels(spark):
     docs = spark.read.parquet(sf_dir() + "/documents.parquet")
     labels = spark.read.parquet(sf_dir() + "/labels.parquet").filter("quality IS NOT NULL")
