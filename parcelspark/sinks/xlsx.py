@@ -1,10 +1,10 @@
 """XLSX workbooks written by the executors that hold their rows.
 
-Rows are hash-partitioned by output file and sorted inside each partition
-(file, sheet, then the requested order), and a ``mapInArrow`` task streams
-them into the sheet XML of a ZIP archive, one Arrow batch at a time: a
-workbook never has to fit in memory, and nothing passes through the
-driver.  Each task returns one manifest row per sheet written.
+Every task turns its own rows into the XML of their cells.  The rows are then
+hash-partitioned by output file and sorted inside each partition (file, sheet,
+then the requested order), and a ``mapInArrow`` task only numbers them and streams
+them into a ZIP archive, one Arrow batch at a time: a workbook never has to
+fit in memory, and nothing passes through the driver.  Each task returns one manifest row per sheet written.
 
 Strings are always written as text cells (never formulas); NULL and empty
 text become blank cells.  A sheet holds 1,048,576 rows; further rows go
@@ -26,18 +26,21 @@ from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelspark.operators.search import with_global_position
-from parcelspark.session import ship_package
+from parcelspark.session import ship_package, spread_for_cpu
 from parcelspark.sinks.files import _filesystem, replacing
 
 MAX_ROWS = 1_048_576
 MAX_CELL_CHARS = 32_767
 # Built-in number format 5: whole-dollar currency.
 CURRENCY_FORMAT_ID = 5
+# Stands for a row's number until the row has its place; cell text never holds it.
+_ROW = "\0"
 
 _ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
 
@@ -86,6 +89,20 @@ def cell_xml(ref: str, value, style: int = 0) -> str:
     return f'<c r="{ref}" t="inlineStr"{s}><is><t xml:space="preserve">{_text(str(value))}</t></is></c>'
 
 
+def _rows_xml(columns: Sequence[pa.Array], currency: Sequence[int] = ()) -> pa.Array:
+    """Cells of each row, given the values of every column, with ``_ROW`` for the row's number."""
+    cells = []
+    for i, values in enumerate(columns):
+        ref, style = _col_letter(i) + _ROW, 1 if i in currency else 0
+        if pa.types.is_string(values.type):  # each different text is written once
+            found = values.dictionary_encode()
+            written = pa.array([cell_xml(ref, v, style) for v in found.dictionary.to_pylist()], pa.string())
+            cells.append(written.take(found.indices).fill_null(""))
+        else:
+            cells.append(pa.array([cell_xml(ref, v, style) for v in values.to_pylist()], pa.string()))
+    return pc.binary_join_element_wise(*cells, "")
+
+
 def _styles_xml() -> str:
     return ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
@@ -160,21 +177,17 @@ class WorkbookWriter:
                 self._w(f"<cols>{cols}</cols>")
             self._w("<sheetData>")
             self.rows = 0
-            self._row(list(spec.headers), ())
+            self._row(_rows_xml([pa.array([h], pa.string()) for h in spec.headers])[0].as_py())
 
-    def _row(self, values, currency_idx) -> None:
+    def _row(self, cells: str) -> None:
         self.rows += 1
         if self.rows > MAX_ROWS:
             raise ValueError(f"sheet {self.sheets[self.index].name!r} exceeds {MAX_ROWS} rows")
-        r = self.rows
-        cells = "".join(cell_xml(f"{_col_letter(i)}{r}", v, 1 if i in currency_idx else 0)
-                        for i, v in enumerate(values))
-        self._w(f'<row r="{r}">{cells}</row>')
-
-    def add_row(self, values) -> None:
-        spec = self.sheets[self.index]
-        cur = {i for i, c in enumerate(spec.columns) if c in spec.currency}
-        self._row(values, cur)
+        self._w(f'<row r="{self.rows}">{cells.replace(_ROW, str(self.rows))}</row>')
+
+    def add_row(self, cells: str) -> None:
+        """Add a row given as its cells from ``_rows_xml``."""
+        self._row(cells)
         self.counts[self.index] += 1
 
     def _end_sheet(self) -> None:
@@ -216,18 +229,18 @@ def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], fi
         for c in s.columns:
             if c not in columns:
                 columns.append(c)
-    rows = df.select(fcol.alias("_file"), scol.cast("int").alias("_sheet"), *order_by_cols(order_by),
+    rows = spread_for_cpu(df).select(fcol.alias("_file"), scol.cast("int").alias("_sheet"), *order_by_cols(order_by),
                      *[F.col(f"`{c}`") for c in columns])
     order = [F.col("_file"), F.col("_sheet")] + [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order_by))]
     sizes = rows.groupBy("_file", "_sheet").agg(F.count(F.lit(1)).alias("n"))
     if not sizes.filter(F.col("n") >= max_rows).isEmpty():
-        rows = _parts(rows, order, max_rows).repartition("_file")
+        rows = _with_cells(_parts(rows, order, max_rows), sheets, len(order_by), target).repartition("_file")
     elif file_col:
-        rows = rows.repartition("_file")
+        rows = _with_cells(rows, sheets, len(order_by), target).repartition("_file")
     else:
         # A row of no sheet, so that the task has a file to write when there are no rows.
         opener = df.sparkSession.range(1).select(F.lit(file_name).alias("_file"), F.lit(-1).alias("_sheet"))
-        rows = rows.unionByName(opener, allowMissingColumns=True).repartition(1)
+        rows = _with_cells(rows, sheets, len(order_by), target).unionByName(opener, allowMissingColumns=True).repartition(1)
     rows = rows.sortWithinPartitions(*order).drop(*[f"_o{i}" for i in range(len(order_by))])
 
     def write(batches):
@@ -241,13 +254,33 @@ def export_workbooks(df: DataFrame, target: str, sheets: Sequence[SheetSpec], fi
                 for row in group:
                     if row["_sheet"] >= 0:
                         writer.start_sheet(row["_sheet"])
-                        writer.add_row([row[c] for c in sheets[row["_sheet"]].columns])
+                        writer.add_row(row["_cells"])
                 writer.close()
             yield _manifest_batch([(name, s.name, n) for s, n in zip(sheets, writer.counts)])
 
     return rows.mapInArrow(write, MANIFEST_SCHEMA)
 
 
+def _with_cells(rows: DataFrame, sheets: Sequence[SheetSpec], orders: int, target: str) -> DataFrame:
+    """File, sheet and order of every row, and its cells as XML in ``_cells``."""
+    kept = ["_file", "_sheet", *(f"_o{i}" for i in range(orders))]
+
+    def render(batches):
+        filesystem, root = _filesystem(target)
+        filesystem.create_dir(root, recursive=True)  # there even when a cell is refused
+        for batch in batches:
+            for number in batch["_sheet"].unique():
+                own = batch.filter(pc.equal(batch["_sheet"], number)) if number.is_valid else batch.filter(pc.is_null(batch["_sheet"]))
+                cells = pa.array([""] * own.num_rows, pa.string())
+                if number.is_valid and number.as_py() >= 0:
+                    spec = sheets[number.as_py()]
+                    cells = _rows_xml([own[c] for c in spec.columns],
+                                      [i for i, c in enumerate(spec.columns) if c in spec.currency])
+                yield pa.RecordBatch.from_arrays([*(own[c] for c in kept), cells], [*kept, "_cells"])
+
+    return rows.mapInArrow(render, StructType([*rows.select(*kept).schema, StructField("_cells", StringType())]))
+
+
 def _parts(rows: DataFrame, order: list, max_rows: int) -> DataFrame:
     """Rows with the names of their part files: every sheet is cut where a workbook is full."""
     placed = with_global_position(rows, order, "_place")
